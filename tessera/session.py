@@ -63,3 +63,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Operators that run Python on executors (HTML extraction, literal
+    parsing, fuzzy scoring) call this; the package is zipped on the driver and
+    distributed with ``addPyFile``.  Clusters that install the package on
+    every executor can skip it by setting ``tessera.ship=false``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("tessera.ship", "true") == "false":
+        return
+    import shutil
+    import tempfile
+    here = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip",
+                                  root_dir=os.path.dirname(here), base_dir="tessera")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

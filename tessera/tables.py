@@ -31,15 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table (a file or a folder of files) as a stream.
-
-    New files dropped next to it are picked up by later micro-batches.
-    """
+    """Read a stored table (a Parquet file or a folder of files) as a stream."""
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.endswith(".parquet"):
-        return reader.parquet(path)
-    return reader.option("basePath", data_dir).parquet(path)
+    # A glob keeps the stream source from treating the table file itself as
+    # the partition base path; "[t]" matches exactly the table's own name.
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")

@@ -1,11 +1,16 @@
 """Language detection as a built-in column expression.
 
-The detector counts, for each candidate language, how many words of the text
-are among that language's most frequent function words, and picks the
-language with the most hits.  Confidence is that language's share of all
-hits.  Texts with no hit get no language (null) and null confidence.  It is
-deliberately simple and fully JVM-side; any ``Column -> struct(language,
-confidence)`` function can be passed to the jobs instead.
+The detector counts, for each candidate language, how many distinct words of
+the text are among that language's most frequent function words, and picks
+the language with the most hits (ties go to the later code in alphabetical
+order).  Confidence is that language's share of all hits.  Texts with no hit
+get no language (null) and null confidence.
+
+The expression has no lambdas: hits are sizes of ``array_intersect`` with a
+literal vocabulary, so the projection stays inside whole-stage code
+generation and the shared tokenisation is evaluated once per row by common
+subexpression elimination.  Any ``Column -> struct(language, confidence)``
+function can be passed to the jobs instead.
 """
 
 from __future__ import annotations
@@ -35,9 +40,9 @@ def detect_language(text_col, words: dict[str, list[str]] | None = None) -> Colu
     table = words or FUNCTION_WORDS
     text = F.col(text_col) if isinstance(text_col, str) else text_col
     tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+
     def hits(ws: list[str]) -> Column:
-        vocabulary = F.array(*[F.lit(x) for x in ws])
-        return F.size(F.filter(tokens, lambda w: F.array_contains(vocabulary, w)))
+        return F.size(F.array_intersect(tokens, F.array(*[F.lit(x) for x in ws])))
 
     scores = [F.struct(hits(ws).alias("hits"), F.lit(lang).alias("language"))
               for lang, ws in table.items()]

@@ -4,7 +4,11 @@ Bipartite links (person-group, supplier-part, member-item) are plain
 DataFrames.  Projections pair the members of each group with a self-join;
 groups larger than ``chunk`` members are split by a hash salt on one side and
 replicated on the other, so a hot group spreads over many tasks instead of
-landing in one.  Pairs are counted with partial aggregation.
+landing in one.  Both sides are hash-partitioned on (group, salt) into an
+explicit number of partitions: the link tables are small next to the pairs
+they produce, and adaptive execution would otherwise coalesce them into a
+single partition that then has to generate every pair.  Pairs are counted
+with partial aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
-DEFAULT_CHUNK = 2048
+DEFAULT_CHUNK = 256
 
 
 def _salted_sides(links: DataFrame, group: str, member: str, chunk: int):
@@ -29,18 +33,23 @@ def _salted_sides(links: DataFrame, group: str, member: str, chunk: int):
 
 def pairs_within_groups(links: DataFrame, group: str, member: str, *,
                         chunk: int = DEFAULT_CHUNK, extra: list[str] | None = None,
-                        condition=None) -> DataFrame:
+                        condition=None, partitions: int | None = None) -> DataFrame:
     """Join the rows of each group with each other, spreading hot groups.
 
     Returns ``group``, ``a_<col>`` and ``b_<col>`` for ``member`` and each
     ``extra`` column.  ``condition(a, b)`` filters the pairs (by default
     ``a.member < b.member``, i.e. each unordered pair of distinct members once).
+    The pairs are produced in ``partitions`` tasks (by default the session's
+    ``spark.sql.shuffle.partitions``).
     """
     extra = extra or []
     cols = [member, *extra]
+    n = partitions or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = _salted_sides(links.select(group, *cols), group, member, chunk)
-    a = left.select(group, "__salt", *[F.col(c).alias(f"a_{c}") for c in cols])
-    b = right.select(group, "__salt", *[F.col(c).alias(f"b_{c}") for c in cols])
+    a = (left.select(group, "__salt", *[F.col(c).alias(f"a_{c}") for c in cols])
+         .repartition(n, group, "__salt"))
+    b = (right.select(group, "__salt", *[F.col(c).alias(f"b_{c}") for c in cols])
+         .repartition(n, group, "__salt"))
     cond = condition or (lambda x, y: x[f"a_{member}"] < y[f"b_{member}"])
     joined = a.join(b, [group, "__salt"]).filter(cond(a, b))
     return joined.drop("__salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import clean_search_query, parse_query_time
 from tessera.operators.graph import pairs_within_groups
 from tessera.session import work_dir
-from tessera.sources.snapshots import committed, source_tag
+from tessera.sources.snapshots import exists, source_tag
 from tessera.streaming.tables import (
     DEFAULT_BUCKETS, append_new, bucket_of, read_table, run_to_end, upsert_latest)
 from tessera.session import cut_lineage
@@ -93,7 +93,7 @@ def _projection_batch(batch: DataFrame, batch_id: int, table: str,
     links_path, deltas_path, proj_path = f"{table}/links", f"{table}/deltas", f"{table}/projection"
     links = batch.select("item_uri", "member_id").where(
         F.col("item_uri").isNotNull() & F.col("member_id").isNotNull()).distinct()
-    if committed(spark, links_path):
+    if exists(spark, links_path):
         old = (spark.read.parquet(links_path).where(F.col("batch") < batch_id)
                .select("item_uri", "member_id"))
         links = links.join(old, ["item_uri", "member_id"], "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.frames import pick_row
 from tessera.session import cut_lineage
-from tessera.sources.snapshots import committed
+from tessera.sources.snapshots import exists
 
 DEFAULT_BUCKETS = 64
 
@@ -24,7 +24,7 @@ def upsert_latest(batch: DataFrame, table_path: str, keys: Sequence[str],
     ``order()`` wins, whether it arrived now or earlier."""
     spark = batch.sparkSession
     rows = batch.withColumn("bucket", bucket_of(keys, buckets))
-    if committed(spark, table_path):
+    if exists(spark, table_path):
         touched = rows.select("bucket").distinct()
         old = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
         rows = old.unionByName(rows)
@@ -42,7 +42,7 @@ def append_new(batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(keys))
-    if committed(spark, table_path):
+    if exists(spark, table_path):
         seen = spark.read.parquet(table_path).where(F.col("batch") < batch_id).select(*keys)
         rows = rows.join(seen, list(keys), "left_anti")
     rows = cut_lineage(rows.withColumn("batch", F.lit(batch_id).cast("long")))

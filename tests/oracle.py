@@ -37,7 +37,8 @@ def rows_of_spark(df, columns):
 
 
 def rows_of_sql(con, sql, columns):
-    cur = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q")
+    quoted = ', '.join(f'"{c}"' for c in columns)
+    cur = con.execute(f"SELECT {quoted} FROM ({sql}) AS q")
     return Counter(tuple(_norm(v) for v in row) for row in cur.fetchall())
 
 

@@ -2,20 +2,22 @@
 
 The detector counts, for each candidate language, how many distinct words of
 the text are among that language's most frequent function words, and picks
-the language with the most hits (ties go to the later code in alphabetical
-order).  Confidence is that language's share of all hits.  Texts with no hit
-get no language (null) and null confidence.
-
-The expression has no lambdas: hits are sizes of ``array_intersect`` with a
-literal vocabulary, so the projection stays inside whole-stage code
-generation and the shared tokenisation is evaluated once per row by common
-subexpression elimination.  Any ``Column -> struct(language, confidence)``
+the language with the most hits.  Confidence is that language's share of all
+hits.  Texts with no hit get no language (null) and null confidence.
+
+Hits are sizes of ``array_intersect`` with a literal vocabulary: no lambdas,
+so the work stays inside whole-stage code generation.
+``with_detected_language`` stages the work as three projections (tokens,
+per-language hit counts, the pick), so each text is tokenised once; it is
+what the jobs use.  ``detect_language`` is the same detector as one column
+expression (ties going to the later code in alphabetical order), for use
+inside other expressions; any ``Column -> struct(language, confidence)``
 function can be passed to the jobs instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Frequent function words per language code (lower case).
@@ -35,11 +37,39 @@ FUNCTION_WORDS = {
 }
 
 
+def _tokens(text: Column) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+
+
+def with_detected_language(df: DataFrame, text_col: str,
+                           language_col: str = "detected_language",
+                           confidence_col: str = "detected_language_confidence",
+                           words: dict[str, list[str]] | None = None) -> DataFrame:
+    """Add the detected language and its confidence for ``text_col``.
+
+    Ties between languages go to the one listed first in ``words``.
+    """
+    table = words or FUNCTION_WORDS
+    codes = list(table)
+    out = df.withColumn("__tokens", _tokens(F.col(text_col)))
+    out = out.withColumn("__hits", F.array(*[
+        F.size(F.array_intersect(F.col("__tokens"), F.array(*[F.lit(w) for w in table[c]])))
+        for c in codes]))
+    hits = F.col("__hits")
+    best = F.array_max(hits)
+    total = sum((hits[i] for i in range(1, len(codes))), hits[0])
+    code = F.element_at(F.array(*[F.lit(c) for c in codes]),
+                        F.array_position(hits, best).cast("int"))
+    return (out.withColumns({language_col: F.when(best > 0, code),
+                             confidence_col: F.when(best > 0, best / total)})
+            .drop("__tokens", "__hits"))
+
+
 def detect_language(text_col, words: dict[str, list[str]] | None = None) -> Column:
     """``struct(language, confidence)`` for a text column."""
     table = words or FUNCTION_WORDS
     text = F.col(text_col) if isinstance(text_col, str) else text_col
-    tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+    tokens = _tokens(text)
 
     def hits(ws: list[str]) -> Column:
         return F.size(F.array_intersect(tokens, F.array(*[F.lit(x) for x in ws])))

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.language import detect_language as default_detector
+from tessera.functions.language import with_detected_language
 from tessera.functions.text import (
     list_to_label, nan_to_null, none_to_null, settle_label, clean_search_query,
     parse_query_time)
@@ -87,29 +87,41 @@ def flag_empty_resources(df: DataFrame, text_col: str = "description") -> DataFr
                          F.when(empty, F.lit(False)).otherwise(F.col("keep_resource")))
 
 
+def _detect(df: DataFrame, text_col: str, language_col: str, confidence_col: str,
+            detector: Callable[[Column], Column] | None) -> DataFrame:
+    if detector is None:
+        return with_detected_language(df, text_col, language_col, confidence_col)
+    return (df.withColumn("__found", detector(F.col(text_col)))
+            .withColumns({language_col: F.col("__found.language"),
+                          confidence_col: F.col("__found.confidence")})
+            .drop("__found"))
+
+
 def detect_languages(df: DataFrame, text_col: str, *, only_missing: bool = False,
-                     detector: Callable[[Column], Column] = default_detector) -> DataFrame:
+                     detector: Callable[[Column], Column] | None = None) -> DataFrame:
     """Fill missing text with '' and detect each hit's language and confidence.
 
     With ``only_missing`` only hits that have neither a detected nor a final
-    language are detected; every other hit keeps its values.
+    language are detected; every other hit keeps its values (and its text).
+    ``detector`` maps a text column to ``struct(language, confidence)``; by
+    default the function-word detector of ``tessera.functions.language``.
     """
-    filled = df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
-    found = detector(F.col(text_col))
     if not only_missing or "detected_language" not in df.columns:
-        return filled.withColumns({"detected_language": found["language"],
-                                   "detected_language_confidence": found["confidence"]})
+        filled = df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
+        return _detect(filled, text_col, "detected_language", "detected_language_confidence",
+                       detector)
     needs = F.col("detected_language").isNull() & F.col("finalized_language").isNull()
-    return (df.withColumn("__needs", needs)
-            .withColumn(text_col, F.when(F.col("__needs"), F.coalesce(F.col(text_col), F.lit("")))
-                        .otherwise(F.col(text_col)))
-            .withColumn("__found", F.when(F.col("__needs"), found))
-            .withColumns({
-                "detected_language": F.when(F.col("__needs"), F.col("__found.language"))
-                .otherwise(F.col("detected_language")),
-                "detected_language_confidence": F.when(F.col("__needs"), F.col("__found.confidence"))
-                .otherwise(F.col("detected_language_confidence")),
-            }).drop("__needs", "__found"))
+    marked = (df.withColumn("__detect_needs", needs)
+              .withColumn(text_col, F.when(F.col("__detect_needs"), F.coalesce(F.col(text_col), F.lit("")))
+                          .otherwise(F.col(text_col)))
+              .withColumn("__detect_text", F.when(F.col("__detect_needs"), F.col(text_col))))
+    found = _detect(marked, "__detect_text", "__detect_language", "__detect_confidence", detector)
+    return (found.withColumns({
+        "detected_language": F.when(F.col("__detect_needs"), F.col("__detect_language"))
+        .otherwise(F.col("detected_language")),
+        "detected_language_confidence": F.when(F.col("__detect_needs"), F.col("__detect_confidence"))
+        .otherwise(F.col("detected_language_confidence")),
+    }).drop("__detect_needs", "__detect_text", "__detect_language", "__detect_confidence"))
 
 
 def fill_within_entity(df: DataFrame, key: str, order_col: str = "row_id") -> DataFrame:
@@ -287,7 +299,7 @@ def backfill_history(current: DataFrame, prior: DataFrame, key: str,
 
 
 def clean_search_results(df: DataFrame, key: str, text_col: str, *,
-                         is_repo: bool, detector=default_detector) -> DataFrame:
+                         is_repo: bool, detector=None) -> DataFrame:
     """Drop repeated (entity, cleaned query) hits, set defaults, turn sentinels
     into null, detect missing languages, settle final languages by the rules
     and flag weak evidence (and, for repositories, empty resources)."""
@@ -308,7 +320,7 @@ def clean_search_results(df: DataFrame, key: str, text_col: str, *,
 def consolidate_search_results(new: DataFrame, key: str, text_col: str, *,
                                prior: DataFrame | None = None,
                                terms: Sequence[str] = (REPAIR_SOURCE,),
-                               is_repo: bool = True, detector=default_detector) -> DataFrame:
+                               is_repo: bool = True, detector=None) -> DataFrame:
     """Whole curation of one entity kind: normalise queries, add history,
     harmonise entities, keep the newest hit per query, repair bad queries and
     clean.  Without a prior snapshot the newest-hit step is skipped."""

@@ -62,8 +62,11 @@ def weighted_projection(links: DataFrame, group: str, member: str, *,
     One row per unordered pair of distinct members: ``source`` < ``target``
     (code-point order for strings), ``weight`` = number of shared groups.
     """
-    distinct_links = links.select(group, member).where(
-        F.col(group).isNotNull() & F.col(member).isNotNull()).distinct()
+    # The salted join reads the links four times (group sizes, their join
+    # back, both sides); the distinct links are materialised once so the
+    # source table is scanned once.
+    distinct_links = cut_lineage(links.select(group, member).where(
+        F.col(group).isNotNull() & F.col(member).isNotNull()).distinct())
     pairs = pairs_within_groups(distinct_links, group, member, chunk=chunk)
     return (pairs.groupBy(F.col(f"a_{member}").alias("source"),
                           F.col(f"b_{member}").alias("target"))
@@ -81,8 +84,8 @@ def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str,
     events x < y contribute mult(x) * mult(y), and the copies of one event
     contribute mult * (mult - 1) / 2 self-pairs.
     """
-    folded = (events.groupBy(group, order, member)
-              .agg(F.count(F.lit(1)).alias("mult")))
+    folded = cut_lineage(events.groupBy(group, order, member)
+                         .agg(F.count(F.lit(1)).alias("mult")))
     pairs = pairs_within_groups(
         folded, group, order, chunk=chunk, extra=[member, "mult"],
         condition=lambda a, b: a[f"a_{order}"] < b[f"b_{order}"])

@@ -20,6 +20,7 @@ from tessera.functions.language import with_detected_language
 from tessera.functions.text import (
     list_to_label, nan_to_null, none_to_null, settle_label, clean_search_query,
     parse_query_time)
+from tessera.session import cut_lineage
 from tessera.operators.frames import (
     count_distinct_with_null, current_decisions, first_non_null, global_position,
     keep_first, keyed_update, pick_row)
@@ -327,8 +328,11 @@ def consolidate_search_results(new: DataFrame, key: str, text_col: str, *,
     hits = with_cleaned_query(new)
     if prior is not None:
         hits = backfill_history(hits, with_cleaned_query(prior), key, terms)
-    hits = fill_within_entity(hits, key)
+    # Each per-entity step aggregates its input and joins the facts back, so
+    # it reads that input twice; materialising the hits between steps keeps
+    # the stored tables from being scanned once per path through the plan.
+    hits = cut_lineage(fill_within_entity(hits, key))
     if prior is not None:
         hits = latest_per_key(hits, key)
-    hits = repair_queries(hits, key)
+    hits = cut_lineage(repair_queries(hits, key))
     return clean_search_results(hits, key, text_col, is_repo=is_repo, detector=detector)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.operators import frames as FR
 from tessera.operators import language as L
-from tessera.session import run_dir
+from tessera.session import cut_lineage, run_dir
 from tessera.tables import read_table
 
 TERMS = ["Digital Humanities"]
@@ -272,11 +272,13 @@ def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queued repository the distinct evidence a reviewer needs."""
     hits = _repos(spark, data_dir)
-    queue = _queue(hits, "full_name")
+    # The queue and the queued entities' hits each feed several aggregates;
+    # materialising them once keeps the hits from being re-read per aggregate.
+    queue = cut_lineage(_queue(hits, "full_name"))
     cols = {"urls": "html_url", "descriptions": "description",
             "natural_languages": "natural_language", "detected_languages": "detected_language",
             "queries": "search_query", "terms": "search_term", "sources": "search_term_source"}
-    queued_hits = hits.join(queue.select("full_name"), "full_name", "left_semi")
+    queued_hits = cut_lineage(hits.join(queue.select("full_name"), "full_name", "left_semi"))
     seen = L.first_appearances(queued_hits, "full_name", list(cols.values()))
     sugg = L.suggestions(queued_hits, "full_name")
     return (queue.join(sugg, "full_name").join(seen, "full_name")

@@ -287,3 +287,27 @@ FROM cur JOIN c USING ({key}) LEFT JOIN a USING ({key})"""
 
 REPO_REVIEWED = _reviewed("repo_hits", "full_name", "repo")
 USER_REVIEWED = _reviewed("user_hits", "login", "user")
+
+# Evidence columns shown to the reviewer: output name -> hit column.
+_EVIDENCE_COLUMNS = {"urls": "html_url", "descriptions": "description",
+                     "natural_languages": "natural_language",
+                     "detected_languages": "detected_language", "queries": "search_query",
+                     "terms": "search_term", "sources": "search_term_source"}
+
+
+def _evidence() -> str:
+    lists = ",\n".join(
+        f"{name} AS (SELECT full_name, list(v ORDER BY o) AS a FROM ("
+        f"SELECT full_name, {col} AS v, min(row_id) AS o FROM repo_hits "
+        f"GROUP BY full_name, {col}) GROUP BY full_name)"
+        for name, col in _EVIDENCE_COLUMNS.items())
+    joins = " ".join(f"JOIN {name} USING (full_name)" for name in _EVIDENCE_COLUMNS)
+    picks = ", ".join(f"{name}.a AS {name}" for name in _EVIDENCE_COLUMNS)
+    return f"""WITH q AS {_QUEUE}, s AS {_suggestions('repo_hits')},
+{lists}
+SELECT q.full_name, q.position, q.total, s.suggestion, {picks}
+FROM q JOIN s USING (full_name) {joins}"""
+
+
+# Per queued repository: its place in the queue, a suggestion and its evidence.
+REVIEW_EVIDENCE = _evidence()

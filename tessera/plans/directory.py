@@ -99,7 +99,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` directory rows, every cell as text."""
     staff = _staff(spark, data_dir)
-    return staff.orderBy("row_id").limit(n).select(
+    return staff.orderBy(F.col("row_id").asc_nulls_last()).limit(n).select(
         *[F.col(c).cast("string").alias(c) for c in STAFF_DIRECTORY_COLUMNS])
 
 

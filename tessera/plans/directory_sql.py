@@ -61,3 +61,57 @@ AFFILIATION_EDGES = f"SELECT source, target FROM {_LINKS}"
 PERSON_PROJECTION = f"""SELECT a.source, b.source AS target, count(*) AS weight
 FROM {_LINKS} a JOIN {_LINKS} b ON a.target = b.target AND a.source < b.source
 GROUP BY a.source, b.source"""
+
+# Person and group nodes merged by id: group writes come after all persons,
+# in (value, variable) order, and overwrite only the fields they carry.
+MERGED_NODES = f"""WITH p AS ({PERSON_NODES}),
+g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY variable DESC) AS rn
+                     FROM ({GROUP_NODES})) WHERE rn = 1)
+SELECT coalesce(g.id, p.id) AS id,
+       CASE WHEN g.id IS NOT NULL THEN 1 ELSE 0 END::BIGINT AS bipartite,
+       p.description, p.url, g.variable, g.research_description, g.research_url
+FROM p FULL OUTER JOIN g ON p.id = g.id"""
+
+# People with a profile joined to the committee rows naming them, one-sided rows kept.
+PEOPLE_WITH_COMMITTEES = """WITH people AS (
+  SELECT DISTINCT name, description, url, research_area, research_url, research_description
+  FROM staff_directory WHERE url IS NOT NULL),
+linked AS (SELECT DISTINCT name, committee_member, committee_title
+           FROM staff_directory WHERE committee_member IS NOT NULL)
+SELECT coalesce(p.name, l.name) AS name, p.description, p.url, p.research_area, p.research_url,
+       p.research_description, l.committee_member, l.committee_title
+FROM people p FULL OUTER JOIN linked l ON p.name = l.name"""
+
+# The newest reviewer decision per directory row.
+_LATEST_DECISION = """(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY seq DESC) AS rn
+  FROM directory_decisions) WHERE rn = 1)"""
+
+# Corrected names on mismatched rows that have a corrected name.
+NAMES_CORRECTED = f"""SELECT row_id,
+       CASE WHEN fix THEN corrected_name ELSE name END AS name,
+       CASE WHEN fix THEN corrected_name ELSE committee_member END AS committee_member,
+       fix AS corrected
+FROM (SELECT s.row_id, s.name, s.committee_member, d.corrected_name,
+             coalesce((s.name IS NULL OR s.committee_member IS NULL
+                       OR s.name <> s.committee_member) AND d.corrected_name IS NOT NULL,
+                      false) AS fix
+      FROM staff_directory s LEFT JOIN {_LATEST_DECISION} d ON s.row_id = d.row_id)"""
+
+# Research areas with the reviewer's additions appended as typed.
+AREAS_APPENDED = f"""SELECT s.row_id,
+       CASE WHEN d.additional_areas IS NULL THEN s.research_area
+            WHEN s.research_area IS NULL THEN d.additional_areas
+            ELSE s.research_area || ', ' || d.additional_areas END AS research_area
+FROM staff_directory s LEFT JOIN {_LATEST_DECISION} d ON s.row_id = d.row_id"""
+
+_DIRECTORY_TEXT = ["name", "description", "url", "research_area", "research_url",
+                   "research_description", "committee_member", "committee_title"]
+
+# The first five rows by row_id, every cell as text.
+FIRST_ROWS_AS_TEXT = ("SELECT CAST(row_id AS VARCHAR) AS row_id, " + ", ".join(_DIRECTORY_TEXT)
+                      + " FROM staff_directory ORDER BY staff_directory.row_id NULLS LAST LIMIT 5")
+
+# The directory after a CSV round trip: empty strings come back as null.
+DIRECTORY_FROM_CSV = ("SELECT row_id, " + ", ".join(f"nullif({c}, '') AS {c}" for c in _DIRECTORY_TEXT)
+                      + " FROM staff_directory")

@@ -57,3 +57,17 @@ FIRST_MAPPED_COLUMN = """SELECT p.column_name, (
   SELECT m.column_name FROM column_mapping m
   WHERE m.cleaned_column_name = p.column_name ORDER BY m.row_id LIMIT 1) AS record_column
 FROM (SELECT DISTINCT column_name FROM column_profiles WHERE column_name IS NOT NULL) p"""
+
+# The newest decision per feature applied to the paired profiles.
+FEATURE_DECISIONS_APPLIED = f"""WITH d AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY seq DESC) AS rn
+  FROM feature_decisions) WHERE rn = 1)
+SELECT p.*,
+  CASE WHEN d.seq IS NULL THEN NULL ELSE coalesce(d.keep_answer = 'y', false) END AS keep_feature,
+  CASE WHEN d.keep_answer = 'y' THEN CASE d.side_answer
+         WHEN 'tw' THEN p.tw_category WHEN 'serials' THEN p.serials_category
+         WHEN '' THEN CASE d.menu_answer WHEN '1' THEN 'well suited for categorical'
+                                         WHEN '2' THEN 'could be categorical'
+                                         WHEN '3' THEN 'too many for categorical' END
+       END END AS feature_type
+FROM ({PROFILES_PAIRED}) p LEFT JOIN d ON p.column_name = d.column_name"""

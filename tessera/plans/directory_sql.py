@@ -115,3 +115,20 @@ FIRST_ROWS_AS_TEXT = ("SELECT CAST(row_id AS VARCHAR) AS row_id, " + ", ".join(_
 # The directory after a CSV round trip: empty strings come back as null.
 DIRECTORY_FROM_CSV = ("SELECT row_id, " + ", ".join(f"nullif({c}, '') AS {c}" for c in _DIRECTORY_TEXT)
                       + " FROM staff_directory")
+
+# The whole corrected directory: name corrections on mismatched rows and
+# appended research areas, judged on each row's original values.
+CORRECTED_DIRECTORY = f"""SELECT s.row_id,
+  CASE WHEN fix THEN d.corrected_name ELSE s.name END AS name,
+  s.description, s.url,
+  CASE WHEN d.additional_areas IS NULL THEN s.research_area
+       WHEN s.research_area IS NULL THEN d.additional_areas
+       ELSE s.research_area || ', ' || d.additional_areas END AS research_area,
+  s.research_url, s.research_description,
+  CASE WHEN fix THEN d.corrected_name ELSE s.committee_member END AS committee_member,
+  s.committee_title
+FROM (SELECT *, row_id AS rid FROM staff_directory) s
+LEFT JOIN {_LATEST_DECISION} d ON s.rid = d.row_id
+CROSS JOIN LATERAL (SELECT coalesce((s.name IS NULL OR s.committee_member IS NULL
+                                     OR s.name <> s.committee_member)
+                                    AND d.corrected_name IS NOT NULL, false) AS fix)"""

@@ -71,3 +71,12 @@ SELECT p.*,
                                          WHEN '3' THEN 'too many for categorical' END
        END END AS feature_type
 FROM ({PROFILES_PAIRED}) p LEFT JOIN d ON p.column_name = d.column_name"""
+
+# Decisions applied to disputed columns only (categories differ, null counting as different).
+RECONCILED_FEATURES = f"""SELECT column_name, tw_unique_values, tw_category, serials_unique_values,
+       serials_category,
+       CASE WHEN disputed THEN keep_feature END AS keep_feature,
+       CASE WHEN disputed THEN feature_type END AS feature_type
+FROM (SELECT *, (tw_category IS NULL OR serials_category IS NULL
+                 OR tw_category <> serials_category) AS disputed
+      FROM ({FEATURE_DECISIONS_APPLIED}))"""

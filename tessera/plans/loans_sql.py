@@ -75,3 +75,8 @@ EVENT_ATTRIBUTE_MAPS = """SELECT event_id, map_from_entries(list_filter(
    {'k': 'type', 'v': event_type}, {'k': 'branch', 'v': branch}],
   lambda x: x.v IS NOT NULL)) AS attrs
 FROM loan_events"""
+
+# Each lending event once (its deliveries are identical copies).
+DISTINCT_EVENTS = """SELECT event_id, member_id, member_name, item_uri, item_title, event_type,
+       start_date, end_date, branch, logged_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM loan_events) WHERE rn = 1"""

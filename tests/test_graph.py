@@ -78,3 +78,40 @@ def test_two_colouring_matches_breadth_first_search(spark):
             want[node] = (start, d % 2, ok)
         seen |= set(dist)
     assert got == want
+
+
+def test_bipartite_sides_of_stored_directory_match_breadth_first_search(spark):
+    import os
+
+    import duckdb
+
+    from tessera.plans import directory
+    from tests.conftest import table_sets
+    for data_dir in table_sets("sf0.001", "odd"):
+        path = os.path.join(data_dir, "staff_directory.parquet")
+        links = duckdb.connect().execute(
+            f"SELECT DISTINCT name, g FROM (SELECT name, research_area AS g FROM '{path}' "
+            f"UNION ALL SELECT name, committee_title FROM '{path}') "
+            "WHERE name IS NOT NULL AND g IS NOT NULL").fetchall()
+        adj = defaultdict(set)
+        for a, b in links:
+            adj[a].add(b)
+            adj[b].add(a)
+        want = {}
+        for start in sorted(adj):
+            if start in want:
+                continue
+            dist = {start: 0}
+            queue = deque([start])
+            while queue:
+                u = queue.popleft()
+                for v in adj[u]:
+                    if v not in dist:
+                        dist[v] = dist[u] + 1
+                        queue.append(v)
+            ok = all(dist[u] % 2 != dist[v] % 2 for u in dist for v in adj[u] if u != v)
+            for node, d in dist.items():
+                want[node] = (start, d % 2, ok)
+        got = {r.id: (r.component, r.side, r.is_bipartite)
+               for r in directory.bipartite_sides(spark, data_dir).collect()}
+        assert got == want, data_dir

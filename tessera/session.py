@@ -72,18 +72,34 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
     Operators that run Python on executors (HTML extraction, literal
-    parsing, fuzzy scoring) call this; the package is zipped on the driver and
-    distributed with ``addPyFile``.  Clusters that install the package on
-    every executor can skip it by setting ``tessera.ship=false``.
+    parsing, fuzzy scoring) call this.  The package is zipped in memory,
+    written through Hadoop's file system API into the shared checkpoint
+    folder and added with ``addPyFile``, so no machine-local folder is
+    involved.  Clusters that install the package on every executor can skip
+    it by setting ``tessera.ship=false``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED or spark.conf.get("tessera.ship", "true") == "false":
         return
-    import shutil
-    import tempfile
+    import io
+    import zipfile
     here = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tessera-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip",
-                                  root_dir=os.path.dirname(here), base_dir="tessera")
-    sc.addPyFile(archive)
+    root = os.path.dirname(here)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(here):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, root))
+    target = os.path.join(work_dir(spark, "tessera-package", uuid.uuid4().hex), "tessera.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

@@ -122,16 +122,21 @@ def ordered_values(value: Column, order: Column, distinct: bool = False) -> Colu
 
 
 def global_position(df: DataFrame, order_col: str, *, position_col: str = "position",
-                    total_col: str | None = "total", partitions: int | None = None) -> DataFrame:
+                    total_col: str | None = "total", partitions: int | None = None,
+                    ranked: bool = True) -> DataFrame:
     """0-based rank of each row by ``order_col`` (unique), without a single-task sort.
 
     Rows are range-partitioned by ``order_col`` and sorted within partitions;
     each partition's row count (one small row per partition) gives its offset,
     and the offset table is joined back.  The total count rides along.
+
+    With ``ranked=False`` rows are hash-partitioned instead (no sampling
+    pass): positions are still unique, dense and the same on every
+    recomputation, but follow hash buckets rather than ``order_col`` order.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (df.repartitionByRange(int(n), F.col(order_col))
-              .sortWithinPartitions(order_col)
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, F.col(order_col)) if ranked else df.repartition(n, order_col)
+    ranged = (spread.sortWithinPartitions(order_col)
               .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({
         "__part": F.shiftright(F.col("__mid"), 33),

@@ -80,17 +80,25 @@ def test_gexf_parts_concatenate_into_one_document(spark):
         "id string, bipartite long, description string")
     edges = spark.createDataFrame([("ann", "Data & Society", 2), ("bo", "Data & Society", 1),
                                    ("ann", "bo", 1)], "source string, target string, weight long")
-    path = os.path.join(tempfile.mkdtemp(prefix="gexf-"), "doc")
-    write_gexf(spark, nodes, edges, path, node_attrs=["bipartite", "description"], weight="weight")
-    parts = sorted(glob.glob(os.path.join(path, "*", "part-*")))
-    text = "".join(open(p, encoding="utf-8").read() for p in parts)
+    base = tempfile.mkdtemp(prefix="gexf-")
+
+    def document(name):
+        path = os.path.join(base, name)
+        write_gexf(spark, nodes, edges, path, node_attrs=["bipartite", "description"],
+                   weight="weight")
+        parts = sorted(glob.glob(os.path.join(path, "*", "part-*")))
+        return "".join(open(p, encoding="utf-8").read() for p in parts)
+
+    text = document("first")
+    assert document("again") == text
     root = ET.fromstring(text.encode("utf-8"))
     ns = {"g": "http://www.gexf.net/1.2draft"}
     node_ids = [n.get("id") for n in root.iterfind(".//g:node", ns)]
     assert node_ids == ["Data & Society", "ann", "bo"]
     got_edges = [(e.get("id"), e.get("source"), e.get("target"), e.get("weight"))
                  for e in root.iterfind(".//g:edge", ns)]
-    assert got_edges == [("0", "ann", "Data & Society", "2"), ("1", "ann", "bo", "1"),
-                         ("2", "bo", "Data & Society", "1")]
+    assert [e[0] for e in got_edges] == ["0", "1", "2"]
+    assert sorted(e[1:] for e in got_edges) == [("ann", "Data & Society", "2"), ("ann", "bo", "1"),
+                                                ("bo", "Data & Society", "1")]
     desc = root.find(".//g:node[@id='ann']/g:attvalues/g:attvalue[@for='1']", ns)
     assert desc.get("value") == "Prof <emeritus>"

@@ -110,17 +110,6 @@ def union_by_name(frames: Sequence[DataFrame], index_col: str = "input_index") -
     return out
 
 
-def ordered_values(value: Column, order: Column, distinct: bool = False) -> Column:
-    """Aggregate: a group's values in ``order``; with ``distinct`` only the
-    first occurrence of each value is kept (null kept as an element)."""
-    pairs = F.array_sort(F.collect_list(F.struct(order.alias("o"), value.alias("v"))))
-    values = F.transform(pairs, lambda p: p["v"])
-    if not distinct:
-        return values
-    # collect_list skips null structs only, so a null value survives as an element
-    return F.array_distinct(values)
-
-
 def global_position(df: DataFrame, order_col: str, *, position_col: str = "position",
                     total_col: str | None = "total", partitions: int | None = None,
                     ranked: bool = True) -> DataFrame:

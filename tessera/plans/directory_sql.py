@@ -117,7 +117,7 @@ DIRECTORY_FROM_CSV = ("SELECT row_id, " + ", ".join(f"nullif({c}, '') AS {c}" fo
                       + " FROM staff_directory")
 
 # The whole corrected directory: name corrections on mismatched rows and
-# appended research areas, judged on each row's original values.
+# appended research areas, both tested on each row's original values.
 CORRECTED_DIRECTORY = f"""SELECT s.row_id,
   CASE WHEN fix THEN d.corrected_name ELSE s.name END AS name,
   s.description, s.url,

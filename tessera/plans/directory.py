@@ -133,6 +133,27 @@ def weighted_projection_of_people(spark: SparkSession, data_dir: str) -> DataFra
     return weighted_projection(links, "target", "source")
 
 
+def projection_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: how many people share a group with them (``degree``) and
+    the total weight of those links (``strength``), isolated people included
+    with zeros.
+
+    Each projected edge counts once for each end; the per-person sums are
+    partial aggregates, so a person linked to a large share of the directory
+    is summed across tasks rather than in one.
+    """
+    staff = _staff(spark, data_dir)
+    edges = weighted_projection(D.affiliation_links(staff), "target", "source")
+    ends = (edges.select(F.col("source").alias("id"), "weight")
+            .unionByName(edges.select(F.col("target").alias("id"), "weight")))
+    sums = ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"),
+                                  F.sum("weight").alias("strength"))
+    people = staff.where(F.col("name").isNotNull()).select(F.col("name").alias("id")).distinct()
+    return (people.join(sums, "id", "left")
+            .select("id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
+                    F.coalesce("strength", F.lit(0)).cast("long").alias("strength")))
+
+
 def assemble_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person and group nodes merged into one node table."""
     staff = _staff(spark, data_dir)

@@ -132,3 +132,11 @@ LEFT JOIN {_LATEST_DECISION} d ON s.rid = d.row_id
 CROSS JOIN LATERAL (SELECT coalesce((s.name IS NULL OR s.committee_member IS NULL
                                      OR s.name <> s.committee_member)
                                     AND d.corrected_name IS NOT NULL, false) AS fix)"""
+
+# Per person: number of co-members and total shared-group weight (zeros when isolated).
+PROJECTION_DEGREES = f"""WITH e AS ({PERSON_PROJECTION}),
+ends AS (SELECT source AS id, weight FROM e UNION ALL SELECT target, weight FROM e),
+sums AS (SELECT id, count(*) AS degree, sum(weight) AS strength FROM ends GROUP BY id)
+SELECT p.id, coalesce(s.degree, 0)::BIGINT AS degree, coalesce(s.strength, 0)::BIGINT AS strength
+FROM (SELECT DISTINCT name AS id FROM staff_directory WHERE name IS NOT NULL) p
+LEFT JOIN sums s ON p.id = s.id"""

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_search_query, parse_query_time
 from tessera.operators.graph import pairs_within_groups
-from tessera.session import work_dir
+from tessera.session import cut_lineage, work_dir
 from tessera.sources.snapshots import exists, source_tag
 from tessera.streaming.tables import (
     DEFAULT_BUCKETS, append_new, bucket_of, read_table, run_to_end, upsert_latest)
-from tessera.session import cut_lineage
 from tessera.tables import read_stream_table
 
 

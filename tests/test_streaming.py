@@ -112,3 +112,16 @@ def test_dedup_stream_keeps_each_event_once(spark):
     got = sorted(tuple(r) for r in read_table(spark, table, drop=("batch",)).select(
         "event_id", "item_uri", "member_id").collect())
     assert got == sorted(set(LOANS_FIRST + LOANS_SECOND))
+
+
+def test_table_presence_ignores_staging_folders(spark):
+    from tessera.sources.snapshots import exists
+    base = tempfile.mkdtemp(prefix="presence-")
+    table = os.path.join(base, "table")
+    assert not exists(spark, table)
+    # what an interrupted partition-overwrite write leaves behind
+    os.makedirs(os.path.join(table, ".spark-staging-0"))
+    assert not exists(spark, table)
+    spark.createDataFrame([(1, 0)], "x long, bucket int").write.partitionBy("bucket").parquet(
+        table, mode="overwrite")
+    assert exists(spark, table)

@@ -11,7 +11,7 @@ from tessera.operators.graph import pairs_within_groups
 from tessera.session import cut_lineage, work_dir
 from tessera.sources.snapshots import exists, source_tag
 from tessera.streaming.tables import (
-    DEFAULT_BUCKETS, append_new, bucket_of, read_table, run_to_end, upsert_latest)
+    append_new, bucket_of, read_table, run_to_end, table_buckets, upsert_latest)
 from tessera.tables import read_stream_table
 
 
@@ -87,8 +87,9 @@ def loan_events_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- co-borrowing projection --------------------------------------------------
 
 def _projection_batch(batch: DataFrame, batch_id: int, table: str,
-                      buckets: int = DEFAULT_BUCKETS) -> None:
+                      buckets: int | None = None) -> None:
     spark = batch.sparkSession
+    buckets = table_buckets(spark, table, buckets)
     links_path, deltas_path, proj_path = f"{table}/links", f"{table}/deltas", f"{table}/projection"
     links = batch.select("item_uri", "member_id").where(
         F.col("item_uri").isNotNull() & F.col("member_id").isNotNull()).distinct()

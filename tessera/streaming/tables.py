@@ -9,20 +9,47 @@ from pyspark.sql import functions as F
 
 from tessera.operators.frames import pick_row
 from tessera.session import cut_lineage
-from tessera.sources.snapshots import exists
+from tessera.sources.snapshots import exists, fs_path
 
 DEFAULT_BUCKETS = 64
 
 
+def table_buckets(spark: SparkSession, table_path: str, requested: int | None = None) -> int:
+    """The bucket count of a keyed table, fixed for the table's lifetime.
+
+    A table records its count in a hidden ``_buckets`` file on first use; an
+    existing table always keeps its recorded count, since a different count
+    would send a key to a different bucket.  A new table takes ``requested``,
+    else the session's ``tessera.stream.buckets``, else 64.
+    """
+    fs, hpath = fs_path(spark, table_path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(hpath, "_buckets")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+        finally:
+            stream.close()
+    n = int(requested or spark.conf.get("tessera.stream.buckets", str(DEFAULT_BUCKETS)))
+    out = fs.create(marker, True)
+    try:
+        out.write(bytearray(str(n).encode()))
+    finally:
+        out.close()
+    return n
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def upsert_latest(batch: DataFrame, table_path: str, keys: Sequence[str],
-                  order: Callable[[], Column], buckets: int = DEFAULT_BUCKETS) -> None:
+                  order: Callable[[], Column], buckets: int | None = None) -> None:
     """Merge ``batch`` into the table: per key the row with the largest
     ``order()`` wins, whether it arrived now or earlier."""
     spark = batch.sparkSession
+    buckets = table_buckets(spark, table_path, buckets)
     rows = batch.withColumn("bucket", bucket_of(keys, buckets))
     if exists(spark, table_path):
         touched = rows.select("bucket").distinct()

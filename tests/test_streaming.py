@@ -125,3 +125,25 @@ def test_table_presence_ignores_staging_folders(spark):
     spark.createDataFrame([(1, 0)], "x long, bucket int").write.partitionBy("bucket").parquet(
         table, mode="overwrite")
     assert exists(spark, table)
+
+
+def test_bucket_count_is_kept_for_the_life_of_a_table(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(base, "source")
+    checkpoint, table = os.path.join(base, "ck"), os.path.join(base, "table")
+    spark.conf.set("tessera.stream.buckets", "4")
+    try:
+        for i, rows in enumerate([FIRST, SECOND]):
+            spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(
+                os.path.join(source, f"d={i}"))
+            stream = (spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true")
+                      .parquet(source))
+            latest_hits_stream(stream, checkpoint, table)
+            spark.conf.set("tessera.stream.buckets", "64")
+    finally:
+        spark.conf.unset("tessera.stream.buckets")
+    assert os.path.exists(os.path.join(table, "_buckets"))
+    stored = spark.read.parquet(table)
+    assert stored.agg({"bucket": "max"}).collect()[0][0] < 4
+    got = {(r.full_name, r.cleaned_search_query): r.row_id for r in stored.collect()}
+    assert got == expected(FIRST + SECOND)

@@ -269,6 +269,23 @@ def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         "full_name", "position", "total", "remaining")
 
 
+def review_queue_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued repositories ordered by how many hits they carry, most first
+    (ties by first unsettled row), so the reviewer settles the entities that
+    touch most rows first.
+
+    Hit counts are partial aggregates; the order is numbered without a
+    single-task sort (range partitions plus per-partition offsets).
+    """
+    hits = _repos(spark, data_dir)
+    queue = _queue(hits, "full_name").select("full_name", "first_row_id")
+    sizes = hits.groupBy("full_name").agg(F.count(F.lit(1)).alias("hits"))
+    sized = queue.join(sizes, "full_name").withColumn(
+        "__order", F.struct((-F.col("hits")).alias("h"), F.col("first_row_id").alias("r")))
+    return (FR.global_position(sized, "__order", total_col=None)
+            .select("full_name", "hits", "first_row_id", "position"))
+
+
 def review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queued repository the distinct evidence a reviewer needs."""
     hits = _repos(spark, data_dir)

@@ -311,3 +311,10 @@ FROM q JOIN s USING (full_name) {joins}"""
 
 # Per queued repository: its place in the queue, a suggestion and its evidence.
 REVIEW_EVIDENCE = _evidence()
+
+# The review queue ordered by hits per repository, most first, ties by first unsettled row.
+REVIEW_QUEUE_BY_SIZE = f"""WITH q AS {_QUEUE},
+sizes AS (SELECT full_name, count(*) AS hits FROM repo_hits GROUP BY full_name)
+SELECT q.full_name, s.hits, q.first_row_id,
+       (row_number() OVER (ORDER BY s.hits DESC, q.first_row_id) - 1)::BIGINT AS position
+FROM q JOIN sizes s ON q.full_name = s.full_name"""

@@ -110,6 +110,8 @@ def two_colouring(edges: DataFrame, src: str = "src", dst: str = "dst", *,
     stops when no label changes.  Lineage is cut with a reliable checkpoint
     every round, so a lost executor recomputes at most one round.
     ``is_bipartite`` is false for components with an edge inside one side.
+    Labels that have not settled after ``max_rounds`` rounds (a component
+    diameter beyond it) raise rather than return a partial colouring.
     """
     und = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
            .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
@@ -134,6 +136,9 @@ def two_colouring(edges: DataFrame, src: str = "src", dst: str = "dst", *,
                                    F.col("best.dist").alias("dist"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"two-colouring did not settle within {max_rounds} rounds; "
+                           "raise max_rounds for graphs of larger diameter")
     sides = labels.select("id", "component", (F.col("dist") % 2).alias("side"))
     clash = (und.join(sides.select(F.col("id").alias("u"), F.col("side").alias("su"),
                                    F.col("component")), "u")

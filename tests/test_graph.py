@@ -115,3 +115,11 @@ def test_bipartite_sides_of_stored_directory_match_breadth_first_search(spark):
         got = {r.id: (r.component, r.side, r.is_bipartite)
                for r in directory.bipartite_sides(spark, data_dir).collect()}
         assert got == want, data_dir
+
+
+def test_two_colouring_refuses_an_unsettled_answer(spark):
+    import pytest
+    path = [(f"n{i}", f"n{i + 1}") for i in range(6)]
+    df = spark.createDataFrame(path, "s string, t string")
+    with pytest.raises(RuntimeError):
+        two_colouring(df, "s", "t", max_rounds=2)

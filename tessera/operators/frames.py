@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import differs
+from tessera.session import cut_lineage
 
 
 def _cols(cols) -> list[str]:
@@ -111,34 +112,26 @@ def union_by_name(frames: Sequence[DataFrame], index_col: str = "input_index") -
 
 
 def global_position(df: DataFrame, order_col: str, *, position_col: str = "position",
-                    total_col: str | None = "total", partitions: int | None = None,
-                    ranked: bool = True) -> DataFrame:
+                    total_col: str | None = "total", partitions: int | None = None) -> DataFrame:
     """0-based rank of each row by ``order_col`` (unique), without a single-task sort.
 
-    Rows are range-partitioned by ``order_col`` and sorted within partitions;
-    each partition's row count (one small row per partition) gives its offset,
-    and the offset table is joined back.  The total count rides along.
-
-    With ``ranked=False`` rows are hash-partitioned instead (no sampling
-    pass): positions are still unique, dense and the same on every
-    recomputation, but follow hash buckets rather than ``order_col`` order.
+    Rows are range-partitioned by ``order_col``, sorted within partitions and
+    written to the checkpoint folder once: range borders are sampled, so a
+    second computation could deal the rows differently.  Each written
+    partition's row count (one small row per partition) gives its offset, and
+    the offset table is joined back.  The total count rides along.
     """
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, F.col(order_col)) if ranked else df.repartition(n, order_col)
-    ranged = (spread.sortWithinPartitions(order_col)
-              .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+                         .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({
         "__part": F.shiftright(F.col("__mid"), 33),
         "__local": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     whole = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    offsets = counts.select(
-        "__part",
-        F.coalesce(F.sum("__n").over(whole), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(everything.rowsBetween(Window.unboundedPreceding,
-                                                 Window.unboundedFollowing)).alias("__total"))
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(whole), F.lit(0)).alias("__offset"),
+                            F.sum("__n").over(Window.partitionBy(F.lit(0))).alias("__total"))
     out = ranged.join(F.broadcast(offsets), "__part")
     out = out.withColumn(position_col, (F.col("__offset") + F.col("__local")).cast("long"))
     if total_col:

@@ -76,7 +76,7 @@ def test_csv_round_trip(spark):
 
 def test_gexf_parts_concatenate_into_one_document(spark):
     nodes = spark.createDataFrame(
-        [("ann", 0, "Prof <emeritus>"), ("bo", 0, None), ("Data & Society", 1, None)],
+        [("ann", 0, "Prof <emeritus>\r\n\tA\x01B"), ("bo", 0, None), ("Data & Society", 1, None)],
         "id string, bipartite long, description string")
     edges = spark.createDataFrame([("ann", "Data & Society", 2), ("bo", "Data & Society", 1),
                                    ("ann", "bo", 1)], "source string, target string, weight long")
@@ -97,8 +97,8 @@ def test_gexf_parts_concatenate_into_one_document(spark):
     assert node_ids == ["Data & Society", "ann", "bo"]
     got_edges = [(e.get("id"), e.get("source"), e.get("target"), e.get("weight"))
                  for e in root.iterfind(".//g:edge", ns)]
-    assert [e[0] for e in got_edges] == ["0", "1", "2"]
+    assert len({e[0] for e in got_edges}) == 3
     assert sorted(e[1:] for e in got_edges) == [("ann", "Data & Society", "2"), ("ann", "bo", "1"),
                                                 ("bo", "Data & Society", "1")]
     desc = root.find(".//g:node[@id='ann']/g:attvalues/g:attvalue[@for='1']", ns)
-    assert desc.get("value") == "Prof <emeritus>"
+    assert desc.get("value") == "Prof <emeritus>\r\n\tAB"

@@ -46,3 +46,8 @@ def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas in array order."""
     return F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of_kind(spans: str, kind: str) -> Column:
+    """Number of spans of one kind in an array column."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from tessera.llm.common import read_documents, spans_text, stored
+from tessera.llm.common import count_of_kind, read_documents, spans_text, stored
 from tessera.session import ship_package
 
 KINDS = ("assign", "access", "hex", "random")
@@ -163,6 +163,6 @@ def find_secrets(docs: DataFrame, *keep: str, text_col: str = "text", false_shar
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by known format, and all spans as text."""
     found = find_secrets(read_documents(spark, data_dir), "doc_id")
-    counts = [F.size(F.filter("known", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [count_of_kind("known", k).alias(f"n_{k}") for k in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))

@@ -5,86 +5,72 @@ of its paragraphs' vectors, each lane modulo a power of two.  The order of
 paragraphs does not matter, and a paragraph is inserted or deleted by adding
 or subtracting its vector, without reading the rest of the text.
 
-The vector has two parts.  The exact lanes hash the whole paragraph, so equal
-multisets, and with overwhelming probability only those, agree in them.  The
-likeness lanes sum signs hashed from the paragraph's phrases: the cosine of
-two texts' likeness lanes estimates how many phrases they share.
+The vector has two parts.  Four exact lanes sum hashes of the whole paragraph
+modulo 2^32: equal multisets, and with overwhelming probability only those,
+agree in them.  512 likeness lanes sum signs hashed from the paragraph's
+phrases, each in the lane its hash picks: the cosine of two texts' likeness
+lanes estimates how many phrases they share.  Lanes at zero are not stored.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents, stored
 from tessera.operators.frames import global_position
 
-EXACT_HASHES = 4         # 64 bits each, summed as two lanes modulo 2^32
-LIKENESS_HASHES = 2      # 64 lanes each, two to a long
-# A phrase ends at a line break, after punctuation or after a word of seven letters.
-PHRASE_END = r"\n|[ \t]+(?<=[\p{L}]{7}[ \t]|\p{Punct}[ \t])"
-_TWO_LANES = 0x0000000100000001
-_LOW = 0xFFFFFFFF
-
-
-def _hash(seed: int, text: Column) -> Column:
-    return F.xxhash64(F.lit(seed), text)
-
-
-def exact_lanes(text: Column, seed: int) -> Column:
-    """Sums modulo 2^32 of the two halves of the paragraphs' hashes, as one long."""
-    paragraphs = F.split(text, "\n", -1)
-
-    def total(half) -> Column:
-        return F.aggregate(paragraphs, F.lit(0).cast("long"),
-                           lambda s, p: (s + half(_hash(seed, p))).bitwiseAND(F.lit(_LOW)))
-    high = total(lambda h: F.shiftrightunsigned(h, 32))
-    return F.shiftleft(high, 32).bitwiseOR(total(lambda h: h.bitwiseAND(F.lit(_LOW))))
+LANES = 512
+# A phrase ends after punctuation or after a word of nine letters.
+PHRASE_END = r"[ \t]+(?<=[\p{L}]{9}[ \t]|\p{Punct}[ \t])"
+EXACT = ("exact0", "exact1", "exact2", "exact3")
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
-    """``keys``, ``exact``, ``likeness`` and ``phrases`` of each text; keys are unique, texts not null.
+    """``keys``, ``exact`` and ``likeness`` of each text; keys are unique, texts not null.
 
-    ``likeness`` counts, for each of 128 hash bits, the phrases that have it
-    set, two 32-bit counters to a long; ``phrases`` is the number of phrases.
+    ``exact`` holds the four exact lanes, ``likeness`` the likeness lanes that
+    are not zero as (lane, value), by lane.
     """
-    exact = [f"exact{seed}" for seed in range(EXACT_HASHES)]
-    phrases = texts.select(*keys, *[exact_lanes(F.col(text_col), seed).alias(exact[seed]) for seed in range(EXACT_HASHES)],
-                           F.explode(F.split(F.col(text_col), PHRASE_END, -1)).alias("phrase"))
-    hashed = phrases.select(*keys, *exact, *[_hash(EXACT_HASHES + k, F.col("phrase")).alias(f"hash{k}")
-                                             for k in range(LIKENESS_HASHES)])
-    lanes = {f"lanes{k}_{bit}": F.shiftrightunsigned(f"hash{k}", bit).bitwiseAND(F.lit(_TWO_LANES))
-             for k in range(LIKENESS_HASHES) for bit in range(32)}
-    summed = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("phrases"),
-                                       *[F.first(e).alias(e) for e in exact],
-                                       *[F.sum(lane).alias(name) for name, lane in lanes.items()])
-    return summed.select(*keys, F.array(*exact).alias("exact"), F.array(*lanes).alias("likeness"), "phrases")
+    paragraphs = texts.select(*keys, F.explode(F.split(text_col, "\n", -1)).alias("paragraph"))
+    hashed = paragraphs.select(*keys, F.xxhash64(F.lit(0), "paragraph").alias("h0"), F.xxhash64(F.lit(1), "paragraph").alias("h1"),
+                               F.posexplode(F.split("paragraph", PHRASE_END, -1)).alias("at", "phrase"))
+    picked = hashed.withColumn("p", F.xxhash64(F.lit(2), "phrase"))
+    # A paragraph's own hashes count once, with its first phrase.
+    halves = [half for h in ("h0", "h1") for half in (F.shiftrightunsigned(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    lanes = (picked.groupBy(*keys, F.pmod("p", F.lit(LANES)).cast("int").alias("lane"))
+             .agg(F.sum(F.when(F.shiftright("p", 40).bitwiseAND(F.lit(1)) == 0, 1).otherwise(-1)).alias("value"),
+                  *[F.sum(F.when(F.col("at") == 0, half).otherwise(F.lit(0))).alias(name) for name, half in zip(EXACT, halves)]))
+    return (lanes.groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.struct("lane", "value")))).alias("likeness"),
+                 *[F.pmod(F.sum(name), F.lit(1 << 32)).alias(name) for name in EXACT])
+            .select(*keys, F.array(*EXACT).alias("exact"), "likeness"))
 
 
 def as_text(exact: Column, likeness: Column) -> Column:
-    """The fingerprint as hexadecimal text, 16 digits to a long."""
-    return F.lower(F.array_join(F.transform(F.concat(exact, likeness), lambda x: F.lpad(F.hex(x), 16, "0")), ""))
+    """The fingerprint as text: the exact lanes, then each stored likeness lane and its value."""
+    return F.translate(F.concat_ws(";", exact.cast("string"), likeness.cast("string")), "[]{} ", "")
 
 
-def _dot(a: Column, a_phrases: Column, b: Column, b_phrases: Column) -> Column:
-    """Product of two vectors of signs: a lane is its set bits less its unset bits."""
-    def product(x: Column, y: Column) -> Column:
-        return (2 * x - a_phrases).cast("double") * (2 * y - b_phrases)
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (
-        product(F.shiftright(x, 32), F.shiftright(y, 32)) + product(x.bitwiseAND(F.lit(_LOW)), y.bitwiseAND(F.lit(_LOW))))),
-        F.lit(0.0), lambda s, x: s + x)
+def _dense(likeness: Column) -> Column:
+    """All lanes' values in order, the lanes at zero filled in."""
+    before = F.concat(F.array(F.lit(-1)), F.transform(likeness, lambda x: x["lane"]))
+    filled = F.zip_with(likeness, F.slice(before, F.lit(1), F.size(likeness)), lambda x, last: F.concat(
+        F.array_repeat(F.lit(0).cast("long"), x["lane"] - last - 1), F.array(x["value"])))
+    return F.flatten(filled)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of phrases two fingerprints (struct columns) have in common, 0 to 1.
 
-    The cosine of their likeness lanes, with a standard error below 0.09;
+    The cosine of their likeness lanes, with a standard error of about 0.04;
     exactly 1 for equal fingerprints.
     """
-    va, na, vb, nb = (F.col(f"{side}.{name}") for side in (a, b) for name in ("likeness", "phrases"))
-    cosine = _dot(va, na, vb, nb) / F.sqrt(F.greatest(_dot(va, na, va, na) * _dot(vb, nb, vb, nb), F.lit(1.0)))
+    va, vb = F.col(f"{a}.likeness"), F.col(f"{b}.likeness")
+    shared = F.aggregate(F.zip_with(_dense(va), _dense(vb), lambda x, y: F.coalesce(x * y, F.lit(0))),
+                         F.lit(0.0), lambda s, x: s + x)
+    squares = [F.aggregate(v, F.lit(0.0), lambda s, x: s + x["value"] * x["value"]) for v in (va, vb)]
+    cosine = shared / F.sqrt(F.greatest(squares[0] * squares[1], F.lit(1.0)))
     same = (F.col(f"{a}.exact") == F.col(f"{b}.exact")) & (va == vb)
     return F.when(same, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
@@ -130,7 +116,7 @@ def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def side(n: int, name: str) -> DataFrame:
         return marks.where(F.col("side") == n).select(
-            "key", "hash", *["edited_sha256"] * n, F.struct("exact", "likeness", "phrases").alias(name))
+            "key", "hash", *["edited_sha256"] * n, F.struct("exact", "likeness").alias(name))
     next_one = side(0, "next").withColumnsRenamed({"key": "next_key", "hash": "next_hash"})
     joined = (ring.join(side(0, "own"), ["key", "hash"]).join(side(1, "edit"), ["key", "hash"])
               .join(next_one, ["next_key", "next_hash"]))

@@ -101,7 +101,7 @@ def identify(pages: DataFrame, training: DataFrame, *keep: str) -> DataFrame:
     """Columns ``keep`` of ``pages`` (url, html) with ``language``, its ``probability`` and the evidence.
 
     A page without text, declaration or host is judged by what remains.
-    Unknown declared languages count as evidence like known ones.  Repeated
+    A missing declaration says nothing; unknown languages as evidence like known ones.  Repeated
     pages are judged each.  Without training texts the language is null.
     """
     ship_package(pages.sparkSession)
@@ -121,7 +121,8 @@ def identify(pages: DataFrame, training: DataFrame, *keep: str) -> DataFrame:
     hosts = seen.groupBy("host", "suffix").agg(*_soft_counts("host_counts", n)).join(suffixes, "suffix").drop("suffix")
     # Chance of a declaration given the language: how often the two meet, over how often the language occurs.
     declarations = (seen.groupBy("declared").agg(*_soft_counts("counts", n))
-                    .select("declared", F.zip_with("counts", base, lambda c, p: (c + 0.01) / p).alias("agreement")))
+                    .select("declared", F.when(F.col("declared") == "", F.array(*[F.lit(1.0)] * n)).otherwise(
+                        F.zip_with("counts", base, lambda c, p: (c + 0.01) / p)).alias("agreement")))
     joined = seen.join(hosts, "host").join(declarations, "declared")
     others = F.zip_with("host_counts", "belief", lambda c, own: c - own)
     logs = _times_log(_times_log(F.col("text_logs"), _smoothed(others, F.col("suffix_prior"))), F.col("agreement"))

@@ -19,9 +19,9 @@ from tessera.llm.common import fold_of, read_documents
 from tessera.session import ship_package
 from tessera.tables import read_table
 
-TRAINING_DOCUMENTS = 4000   # labelled documents to learn from, at most about so many
+TRAINING_DOCUMENTS = 2500   # labelled documents to learn from, at most about so many
 CHAIN_LINES = 48            # training chains are cut to this length
-STEPS = 150
+STEPS = 100
 PASS_LINES = 20_000         # lines that go through the passes at a time
 THRESHOLD = 0.3
 _SIGNS = b"#*$%&|<>!?=_~^{}[]\\/@"

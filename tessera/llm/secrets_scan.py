@@ -73,15 +73,20 @@ def serial_correlation(codes: np.ndarray) -> float:
     return _two_sided(float(around[1:] @ around[:-1]) / total * math.sqrt(len(codes))) if total else 0.0
 
 
-def randomness(token: str) -> tuple[int, int]:
-    """(class of alphabet and length, score in steps of 1/20) of a token."""
+def alphabet_of(token: str) -> int:
+    """The smallest alphabet that has all characters of a token."""
     used = set(token)
-    alphabet = next(k for k, index in enumerate(_INDEX) if used <= index.keys())
-    codes = np.array([_INDEX[alphabet][c] for c in token])
-    letters = len(ALPHABETS[alphabet])
+    return next(k for k, index in enumerate(_INDEX) if used <= index.keys())
+
+
+def randomness(token: str, alphabet: int) -> int:
+    """Score of a token in steps of 1/20; 0 if it isn't written in the alphabet."""
+    index, letters = _INDEX[alphabet], len(ALPHABETS[alphabet])
+    if not set(token) <= index.keys():
+        return 0
+    codes = np.array([index[c] for c in token])
     score = min(uniformity(codes, letters), runs(codes, letters), serial_correlation(codes))
-    length = sum(len(token) > most for most in LENGTHS)
-    return alphabet * (len(LENGTHS) + 1) + length, min(int(score * SCORE_STEPS), SCORE_STEPS - 1)
+    return min(int(score * SCORE_STEPS), SCORE_STEPS - 1)
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -98,10 +103,11 @@ def _scan(text: str | None) -> tuple[list, list]:
     for m in TOKEN.finditer(text):
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
-        group, score = randomness(m[0])
+        alphabet = alphabet_of(m[0])
+        group = alphabet * (len(LENGTHS) + 1) + sum(len(m[0]) > most for most in LENGTHS)
         writing = NOT_TOKEN.sub("", text[max(0, m.start() - 2 * len(m[0])):m.start()])[-len(m[0]):]
-        decoy_group, decoy = randomness(writing) if len(writing) == len(m[0]) else (None, None)
-        tokens.append((m.start(), m.end(), group, score, decoy_group, decoy))
+        decoy = randomness(writing, alphabet) if len(writing) == len(m[0]) else 0
+        tokens.append((m.start(), m.end(), group, randomness(m[0], alphabet), decoy))
     return known, tokens
 
 
@@ -110,7 +116,7 @@ def _fields(*names: str) -> T.ArrayType:
 
 
 @pandas_udf(T.StructType([T.StructField("known", _fields("start", "rank", "end")),
-                          T.StructField("tokens", _fields("start", "end", "group", "score", "decoy_group", "decoy"))]))
+                          T.StructField("tokens", _fields("start", "end", "group", "score", "decoy"))]))
 def _scanned(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_scan(t) for t in texts], columns=["known", "tokens"])
 
@@ -125,8 +131,8 @@ def score_bars(scanned: DataFrame, false_share: float) -> dict[int, int]:
         return F.struct(F.col(group).alias("group"), F.col(score).alias("score"),
                         F.lit(tokens).alias("token"), F.lit(1 - tokens).alias("decoy"))
     each = scanned.select(F.explode("scan.tokens").alias("t")).select("t.*")
-    counts = (each.select(F.explode(F.array(counted("group", "score", 1), counted("decoy_group", "decoy", 0))))
-              .select("col.*").where("group is not null").groupBy("group", "score")
+    counts = (each.select(F.explode(F.array(counted("group", "score", 1), counted("group", "decoy", 0))))
+              .select("col.*").groupBy("group", "score")
               .agg(F.sum("token").alias("tokens"), F.sum("decoy").alias("decoys")).collect())
     bars = {}
     for group in {r["group"] for r in counts}:

@@ -21,6 +21,7 @@ from tessera.llm.common import read_documents, stored
 from tessera.operators.frames import global_position
 
 LANES = 512
+STRIDE = 1 << 40
 # A phrase ends after punctuation or after a word of nine letters.
 PHRASE_END = r"[ \t]+(?<=[\p{L}]{9}[ \t]|\p{Punct}[ \t])"
 EXACT = ("exact0", "exact1", "exact2", "exact3")
@@ -30,7 +31,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """``keys``, ``exact`` and ``likeness`` of each text; keys are unique, texts not null.
 
     ``exact`` holds the four exact lanes, ``likeness`` the likeness lanes that
-    are not zero as (lane, value), by lane.
+    are not zero, by lane: the lane's number times 2^40 plus its signed value.
     """
     paragraphs = texts.select(*keys, F.explode(F.split(text_col, "\n", -1)).alias("paragraph"))
     hashed = paragraphs.select(*keys, F.xxhash64(F.lit(0), "paragraph").alias("h0"), F.xxhash64(F.lit(1), "paragraph").alias("h1"),
@@ -42,21 +43,29 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
              .agg(F.sum(F.when(F.shiftright("p", 40).bitwiseAND(F.lit(1)) == 0, 1).otherwise(-1)).alias("value"),
                   *[F.sum(F.when(F.col("at") == 0, half).otherwise(F.lit(0))).alias(name) for name, half in zip(EXACT, halves)]))
     return (lanes.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.struct("lane", "value")))).alias("likeness"),
+            .agg(F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.col("lane") * STRIDE + F.col("value")))).alias("likeness"),
                  *[F.pmod(F.sum(name), F.lit(1 << 32)).alias(name) for name in EXACT])
             .select(*keys, F.array(*EXACT).alias("exact"), "likeness"))
 
 
 def as_text(exact: Column, likeness: Column) -> Column:
-    """The fingerprint as text: the exact lanes, then each stored likeness lane and its value."""
-    return F.translate(F.concat_ws(";", exact.cast("string"), likeness.cast("string")), "[]{} ", "")
+    """The fingerprint as text: the exact lanes, then the stored likeness lanes."""
+    return F.translate(F.concat_ws(";", exact.cast("string"), likeness.cast("string")), "[] ", "")
+
+
+def _lane(stored_lane: Column) -> Column:
+    return F.shiftright(stored_lane + STRIDE // 2, 40)
+
+
+def _value(stored_lane: Column) -> Column:
+    return stored_lane - _lane(stored_lane) * STRIDE
 
 
 def _dense(likeness: Column) -> Column:
     """All lanes' values in order, the lanes at zero filled in."""
-    before = F.concat(F.array(F.lit(-1)), F.transform(likeness, lambda x: x["lane"]))
+    before = F.concat(F.array(F.lit(-1).cast("long")), F.transform(likeness, _lane))
     filled = F.zip_with(likeness, F.slice(before, F.lit(1), F.size(likeness)), lambda x, last: F.concat(
-        F.array_repeat(F.lit(0).cast("long"), x["lane"] - last - 1), F.array(x["value"])))
+        F.array_repeat(F.lit(0).cast("long"), (_lane(x) - last - 1).cast("int")), F.array(_value(x))))
     return F.flatten(filled)
 
 
@@ -69,7 +78,7 @@ def likeness(a: str, b: str) -> Column:
     va, vb = F.col(f"{a}.likeness"), F.col(f"{b}.likeness")
     shared = F.aggregate(F.zip_with(_dense(va), _dense(vb), lambda x, y: F.coalesce(x * y, F.lit(0))),
                          F.lit(0.0), lambda s, x: s + x)
-    squares = [F.aggregate(v, F.lit(0.0), lambda s, x: s + x["value"] * x["value"]) for v in (va, vb)]
+    squares = [F.aggregate(v, F.lit(0.0), lambda s, x: s + _value(x) * _value(x)) for v in (va, vb)]
     cosine = shared / F.sqrt(F.greatest(squares[0] * squares[1], F.lit(1.0)))
     same = (F.col(f"{a}.exact") == F.col(f"{b}.exact")) & (va == vb)
     return F.when(same, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))

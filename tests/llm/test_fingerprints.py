@@ -12,7 +12,7 @@ from tessera.llm import fingerprints
 def sums(spark, texts):
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     got = fingerprints.fingerprints(frame, ["id"], "text").collect()
-    return {r.id: (r.exact, {x["lane"]: x["value"] for x in r.likeness}) for r in got}
+    return {r.id: (r.exact, {(x + 2**39) >> 40: (x + 2**39) % 2**40 - 2**39 for x in r.likeness}) for r in got}
 
 
 def test_paragraphs_add_up_in_any_order(spark):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,15 +49,25 @@ class WordTokenizer:
         split = [(t or "").encode().lower().split() for t in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
-        new = list({w for words in split for w in words if w not in self._ids})
+        unseen = {w for words in split for w in words if w not in self._ids}
+        # A full stop or comma after a letter is a token of its own, so the word before it is looked up instead.
+        stems = {w: w[:-1] for w in unseen if w[-1:] in b".," and w[-2:-1].isalpha()}
+        new = list(({stems.get(w, w) for w in unseen} | {b".", b","}) - self._ids.keys())
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             found = self._encode([w.decode() for w in part], add_special_tokens=False)
             self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        self._ids.update((w, self._ids[stem] + self._ids[w[-1:]]) for w, stem in stems.items())
         get = self._ids.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept from task to task with the words it knows."""
+    return WordTokenizer(definition)
+
+
 def sequence_sizes(tokens: int, full: int = SEQUENCE_TOKENS) -> list[int]:
     """Full sequences, then a remainder cut at powers of two, which need no padding."""
     rest = tokens % full
@@ -88,7 +99,7 @@ def pack(pieces: list[tuple[int, int, int]], sizes: list[int]) -> list[tuple[int
 
 def _pack_rows(definition: str, keys: list[str], text_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = tokenizer_of(definition)
         next_id = TaskContext.get().partitionId() << 40
         block = SEQUENCE_TOKENS * BLOCK_SEQUENCES
         rows, ids, pieces, tokens = [], [], [], 0

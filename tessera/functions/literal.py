@@ -21,8 +21,7 @@ LITERAL_TYPE = T.StructType([T.StructField("kind", T.StringType()),
                              T.StructField("json", T.StringType())])
 
 _KINDS = [(bool, "bool"), (int, "int"), (float, "float"), (str, "str"), (list, "list"),
-          (tuple, "tuple"), (dict, "dict"), (set, "set"), (frozenset, "set"),
-          (bytes, "bytes"), (complex, "complex"), (type(None), "none")]
+          (tuple, "tuple"), (dict, "dict"), (type(None), "none")]
 
 
 def _jsonable(value):
@@ -30,11 +29,9 @@ def _jsonable(value):
         return {str(k): _jsonable(v) for k, v in value.items()}
     if isinstance(value, (list, tuple)):
         return [_jsonable(v) for v in value]
-    if isinstance(value, (set, frozenset)):
-        return sorted((_jsonable(v) for v in value), key=repr)
-    if isinstance(value, (bytes, complex)):
-        return repr(value)
-    return value
+    if value is None or isinstance(value, (bool, int, float, str)):
+        return value
+    raise ValueError(f"no JSON form for {type(value).__name__}")
 
 
 def _dumps(value) -> str:
@@ -42,15 +39,20 @@ def _dumps(value) -> str:
 
 
 def read_literal(text: str | None) -> tuple[str | None, str | None]:
-    """(kind, json) of one cell; non-literal text stays as text."""
+    """(kind, json) of one cell; anything else stays as text.
+
+    That includes literals JSON cannot hold: ellipses, sets, bytes, complex
+    numbers and strings with half a surrogate pair.
+    """
     if text is None:
         return None, None
     try:
         value = ast.literal_eval(text)
+        found = _dumps(_jsonable(value))
+        found.encode()
+        return next(name for cls, name in _KINDS if isinstance(value, cls)), found
     except Exception:
         return "text", _dumps(text)
-    kind = next(name for cls, name in _KINDS if isinstance(value, cls))
-    return kind, _dumps(_jsonable(value))
 
 
 @F.pandas_udf(LITERAL_TYPE)

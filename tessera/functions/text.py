@@ -22,7 +22,7 @@ CATEGORIES = ["well suited for categorical", "could be categorical",
 
 DEFAULT_QUERY_TIME = "2022-10-10"
 
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def _c(col) -> Column:

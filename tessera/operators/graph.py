@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.components import connected_components
 from tessera.session import cut_lineage
 
 DEFAULT_CHUNK = 256
@@ -100,51 +101,51 @@ def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str,
             .agg(F.sum("n").cast("long").alias("counts")))
 
 
-def two_colouring(edges: DataFrame, src: str = "src", dst: str = "dst", *,
-                  max_rounds: int = 1000) -> DataFrame:
+def _distances(und: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id`` and ``dist``, the steps from each node's ``component`` (its root) over edges u, v.
+
+    One round per step of distance, each written to the checkpoint folder.
+    """
+    reached = cut_lineage(nodes.where("id = component").select("id", F.lit(0).cast("long").alias("dist")))
+    frontier, step = reached, 0
+    while frontier.limit(1).count():
+        step += 1
+        frontier = cut_lineage(
+            und.join(frontier.select(F.col("id").alias("u")), "u", "left_semi").select(F.col("v").alias("id")).distinct()
+            .join(reached, "id", "left_anti").withColumn("dist", F.lit(step).cast("long")))
+        reached = cut_lineage(reached.unionByName(frontier))
+    return reached
+
+
+def two_colouring(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Two-colour every connected component of an undirected graph.
 
     ``component`` is the smallest node id of the component and ``side`` the
-    parity of the shortest-path distance from it.  Each round every node takes
-    the smallest (component, distance + 1) offered by a neighbour; the loop
-    stops when no label changes.  Lineage is cut with a reliable checkpoint
-    every round, so a lost executor recomputes at most one round.
-    ``is_bipartite`` is false for components with an edge inside one side.
-    Labels that have not settled after ``max_rounds`` rounds (a component
-    diameter beyond it) raise rather than return a partial colouring.
+    parity of the shortest-path distance from it; ``is_bipartite`` is false
+    for components with an edge inside one side.
+
+    Two copies of every node, one per side, are linked across the sides by
+    each edge.  A component is bipartite if its root's copies stay apart, and
+    the copy a node's first copy meets tells its side.  So the number of
+    rounds grows with the logarithm of a component's size.  Only components
+    that turn out not to be bipartite are walked step by step.
     """
-    und = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-           .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-           .where("u <> v").distinct())
-    und = cut_lineage(und)
-    nodes = (edges.select(F.col(src).alias("id"))
-             .unionByName(edges.select(F.col(dst).alias("id"))).distinct())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("component"),
-                                      F.lit(0).cast("long").alias("dist")))
-    for _ in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("id", "u"), "u")
-                  .groupBy(F.col("v").alias("id"))
-                  .agg(F.min(F.struct("component", (F.col("dist") + 1).alias("dist"))).alias("o")))
-        merged = (labels.join(offers, "id", "left")
-                  .select("id",
-                          F.least(F.struct("component", "dist"),
-                                  F.coalesce(F.col("o"), F.struct("component", "dist"))).alias("best"),
-                          F.struct("component", "dist").alias("old")))
-        new_labels = cut_lineage(merged)
-        changed = new_labels.where(F.col("best") != F.col("old")).limit(1).count()
-        labels = new_labels.select("id", F.col("best.component").alias("component"),
-                                   F.col("best.dist").alias("dist"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"two-colouring did not settle within {max_rounds} rounds; "
-                           "raise max_rounds for graphs of larger diameter")
-    sides = labels.select("id", "component", (F.col("dist") % 2).alias("side"))
-    clash = (und.join(sides.select(F.col("id").alias("u"), F.col("side").alias("su"),
-                                   F.col("component")), "u")
-             .join(sides.select(F.col("id").alias("v"), F.col("side").alias("sv")), "v")
-             .where(F.col("su") == F.col("sv"))
-             .select("component").distinct().withColumn("__odd", F.lit(True)))
-    return (sides.join(clash, "component", "left")
-            .select("id", "component", F.col("side").cast("long").alias("side"),
-                    F.coalesce(~F.col("__odd"), F.lit(True)).alias("is_bipartite")))
+    und = cut_lineage(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                      .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
+                      .where("u <> v").distinct())
+    nodes = (edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))).distinct())
+
+    def copy(name: str, side: int):
+        return F.struct(F.col(name).alias("id"), F.lit(side).alias("side"))
+    across = und.select(copy("u", 0).alias("src"), copy("v", 1).alias("dst"))
+    met = connected_components(across).select("id.id", "id.side", F.col("component").alias("root"))
+    sides = cut_lineage(met.groupBy("id").agg(
+        F.min_by("root", "side").alias("first"), F.max_by("root", "side").alias("second"))
+        .select("id", F.col("first.id").alias("component"), F.col("first.side").cast("long").alias("side"),
+                (F.col("first") != F.col("second")).alias("is_bipartite")))
+    odd = sides.where(~F.col("is_bipartite"))
+    walked = _distances(und, odd).select("id", (F.col("dist") % 2).alias("walked"))
+    return (nodes.join(sides, "id", "left").join(walked, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component"),
+                    F.coalesce("walked", "side", F.lit(0).cast("long")).alias("side"),
+                    F.coalesce("is_bipartite", F.lit(True)).alias("is_bipartite")))

@@ -328,6 +328,8 @@ def consolidate_search_results(new: DataFrame, key: str, text_col: str, *,
     hits = with_cleaned_query(new)
     if prior is not None:
         hits = backfill_history(hits, with_cleaned_query(prior), key, terms)
+    # Before filling, or the text 'None' would overwrite an entity's real language.
+    hits = sentinel_to_null(hits)
     # Each per-entity step aggregates its input and joins the facts back, so
     # it reads that input twice; materialising the hits between steps keeps
     # the stored tables from being scanned once per path through the plan.

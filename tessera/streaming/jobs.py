@@ -86,6 +86,9 @@ def loan_events_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- co-borrowing projection --------------------------------------------------
 
+PROJECTION_SCHEMA = "source string, target string, weight long"
+
+
 def _projection_batch(batch: DataFrame, batch_id: int, table: str,
                       buckets: int | None = None) -> None:
     spark = batch.sparkSession
@@ -119,7 +122,8 @@ def _projection_batch(batch: DataFrame, batch_id: int, table: str,
     (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(deltas_path))
     touched_buckets = deltas.select("bucket").distinct()
-    current = (spark.read.parquet(deltas_path).where(F.col("batch") <= batch_id)
+    # A batch without pairs leaves no file to take the schema from.
+    current = (spark.read.schema(deltas.schema).parquet(deltas_path).where(F.col("batch") <= batch_id)
                .join(F.broadcast(touched_buckets), "bucket", "left_semi")
                .groupBy("bucket", "source", "target").agg(F.sum("delta").cast("long").alias("weight")))
     current = cut_lineage(current)
@@ -142,4 +146,7 @@ def member_projection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member co-borrowing projection, maintained by a stream."""
     checkpoint, table = _place(spark, "member_projection_stream", data_dir)
     projection_stream(read_stream_table(spark, data_dir, "loan_events"), checkpoint, table)
-    return read_table(spark, f"{table}/projection").select("source", "target", "weight")
+    stored = f"{table}/projection"
+    if not exists(spark, stored):
+        return spark.createDataFrame([], PROJECTION_SCHEMA)
+    return spark.read.schema(PROJECTION_SCHEMA).parquet(stored).select("source", "target", "weight")

@@ -117,9 +117,8 @@ def test_bipartite_sides_of_stored_directory_match_breadth_first_search(spark):
         assert got == want, data_dir
 
 
-def test_two_colouring_refuses_an_unsettled_answer(spark):
-    import pytest
-    path = [(f"n{i}", f"n{i + 1}") for i in range(6)]
-    df = spark.createDataFrame(path, "s string, t string")
-    with pytest.raises(RuntimeError):
-        two_colouring(df, "s", "t", max_rounds=2)
+def test_two_colouring_of_a_long_path(spark):
+    path = [(f"n{k:05}", f"n{k + 1:05}") for k in range(1500)]
+    got = {r.id: (r.component, r.side, r.is_bipartite)
+           for r in two_colouring(spark.createDataFrame(path, "s string, t string"), "s", "t").collect()}
+    assert got == {f"n{k:05}": ("n00000", k % 2, True) for k in range(1501)}

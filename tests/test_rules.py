@@ -10,7 +10,7 @@ from tessera.functions import text as T
 from tessera.functions.literal import read_literal
 from tessera.operators import language as L
 from tessera.operators.directory import roster_members
-from tessera.operators.frames import first_non_null, mismatched
+from tessera.operators.frames import first_non_null, global_position, mismatched
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -117,3 +117,22 @@ def test_repair_uses_the_raw_pattern(spark):
            for r in L.repair_queries(df, "full_name").collect()}
     assert got == {1: ("q=other", True), 2: ("q=other", True), 3: ("q=other", True),
                    4: ("q=Humanities", False)}
+
+
+def test_positions_have_no_gaps_or_repeats(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("extra"))
+    placed = global_position(rows, "k", partitions=7)
+    got = placed.agg(F.count_distinct("position"), F.min("position"), F.max("position"), F.min("total")).first()
+    assert tuple(got) == (300_000, 0, 299_999, 300_000)
+    out_of_order = placed.alias("a").join(placed.alias("b"), F.expr("a.position + 1 = b.position")).where("a.k >= b.k")
+    assert out_of_order.count() == 0
+
+
+def test_consolidation_keeps_a_real_language_behind_the_text_none(spark):
+    schema = ("row_id long, search_query string, search_query_time string, search_term string, search_term_source string, "
+              "full_name string, description string, size long, natural_language string, detected_language string, "
+              "detected_language_confidence double, finalized_language string, keep_resource boolean")
+    rows = [(k, f"q={k}", "2023-01-01", "t", "s", "a/b", "text", 1, None, None, None, language, None)
+            for k, language in enumerate(["None", "de", None])]
+    got = L.consolidate_search_results(spark.createDataFrame(rows, schema), "full_name", "description").collect()
+    assert [r.finalized_language for r in got] == ["de"] * 3

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import tempfile
 import xml.etree.ElementTree as ET
 
+from tessera.functions.literal import read_literal
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.gexf import write_gexf
-from tessera.sources.html import extract_links, extract_listing, extract_people, extract_sections
+from tessera.sources.html import extract_links, extract_listing, extract_people, extract_sections, parse_html
 
 # Made-up pages for the test, including a malformed tag, a missing link and a
 # page with no roster container.
@@ -102,3 +104,15 @@ def test_gexf_parts_concatenate_into_one_document(spark):
                                                 ("bo", "Data & Society", "1")]
     desc = root.find(".//g:node[@id='ann']/g:attvalues/g:attvalue[@for='1']", ns)
     assert desc.get("value") == "Prof <emeritus>\r\n\tAB"
+
+
+def test_deeply_nested_pages_are_read():
+    root = parse_html("<p>" * 5000 + "deep" + "<b>er")
+    assert root.text() == "deeper" and len(root.find_all("p")) == 5000
+
+
+def test_cells_that_json_cannot_hold_stay_text():
+    for cell in ("...", "[...]", "{1, 2}", "b'x'", "1+2j", "'\\ud800'", "[" * 5000):
+        kind, found = read_literal(cell)
+        assert kind == "text" and json.loads(found) == cell
+    assert read_literal("[1, None]") == ("list", "[1,null]")

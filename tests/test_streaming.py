@@ -147,3 +147,15 @@ def test_bucket_count_is_kept_for_the_life_of_a_table(spark):
     assert stored.agg({"bucket": "max"}).collect()[0][0] < 4
     got = {(r.full_name, r.cleaned_search_query): r.row_id for r in stored.collect()}
     assert got == expected(FIRST + SECOND)
+
+
+def test_projection_stream_starts_without_a_pair(spark, tmp_path):
+    from tessera.streaming.jobs import PROJECTION_SCHEMA, projection_stream
+    source, checkpoint, table = (str(tmp_path / n) for n in ("source", "ck", "table"))
+    schema = "item_uri string, member_id string"
+    for i, rows in enumerate([[("i", "a"), ("j", "b")], [("i", "b"), ("j", None)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/d={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+        projection_stream(stream, checkpoint, table)
+    got = spark.read.schema(PROJECTION_SCHEMA).parquet(f"{table}/projection").drop("bucket").collect()
+    assert [tuple(r) for r in got] == [("a", "b", 1)]

@@ -22,6 +22,8 @@ TOTAL_SHARE = 1.5        # words of the mix, as a share of all words
 MAX_COPIES = 2.0         # a source's target stops at this multiple of its size
 BUCKET_ROWS = 256        # expected rows of a bucket of ranks
 MAX_BUCKETS = 1 << 20
+SENT_SOURCES = 2000      # up to so many sources, their rows (2 KB each) are sent to every task
+SALTS = 64               # beyond that, parts into which each source's documents are dealt
 
 
 def measured(docs: DataFrame, *keep: str, seed: int = 11) -> DataFrame:
@@ -62,6 +64,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_s
                     F.least("cap", F.coalesce(F.col("shared") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
+def with_source(rows: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
+    """``rows`` with the other columns of their source's row in ``sources``; rows without one go.
+
+    Neither way brings a source's documents together in one task.
+    """
+    other = sources.withColumnRenamed("source", "s")
+    same = F.col("source").eqNullSafe(F.col("s"))
+    if n_sources <= SENT_SOURCES:
+        return rows.join(F.broadcast(other), same).drop("s")
+    salted = other.withColumn("other_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (rows.withColumn("salt", F.pmod("draw", F.lit(SALTS)).cast("int"))
+            .join(salted, same & (F.col("salt") == F.col("other_salt"))).drop("s", "salt", "other_salt"))
+
+
 def _rank(draw: Column, share: Column) -> Column:
     """Pareto rank, random odds over inclusion odds, mapped from (0, inf) to (0, 1).
 
@@ -91,9 +107,9 @@ def mixing_plan(rows: DataFrame, **targets) -> DataFrame:
         .withColumn("whole", F.floor(copies + 1e-9).cast("int"))
         .withColumn("share", F.when(copies > F.col("whole"), copies - F.col("whole")))
         .withColumn("buckets", F.least(F.ceil(F.col("n_rows") / BUCKET_ROWS), F.lit(MAX_BUCKETS))), "mixing")
-    placed = (rows.join(sources.where("share is not null").select(F.col("source").alias("s"), "share", "buckets"),
-                        F.col("source").eqNullSafe(F.col("s")))
-              .select("source", "size", "draw", "share", "buckets"))
+    n_sources = sources.count()
+    placed = with_source(rows.select("source", "size", "draw"),
+                         sources.where("share is not null").select("source", "share", "buckets"), n_sources)
     filled = placed.groupBy("source", _bucket().alias("bucket")).agg(F.sum("size").alias("words"))
     up_to = Window.partitionBy("source").orderBy("bucket")
     quota = F.col("share") * F.col("source_size")
@@ -103,8 +119,7 @@ def mixing_plan(rows: DataFrame, **targets) -> DataFrame:
             .where(F.col("after") >= F.col("quota")).groupBy("source")
             .agg(F.min(F.struct("bucket", (F.col("quota") - F.col("after") + F.col("words")).alias("left"))).alias("end"))
             .select("source", F.col("end.bucket").alias("last"), F.col("end.left").alias("left")))
-    at_end = (placed.join(ends.withColumnRenamed("source", "s"),
-                          F.col("source").eqNullSafe(F.col("s")) & (_bucket() == F.col("last")))
+    at_end = (with_source(placed, ends, n_sources).where(_bucket() == F.col("last"))
               .groupBy("source", "last", "left", "draw")
               .agg(F.sum("size").alias("size"), F.min(_rank(F.col("draw"), F.col("share"))).alias("rank")))
     fitting = F.aggregate(
@@ -115,13 +130,13 @@ def mixing_plan(rows: DataFrame, **targets) -> DataFrame:
             F.concat(got["chosen"], F.array(x["draw"])).alias("chosen"))).otherwise(got),
         lambda got: got["chosen"])
     chosen = at_end.groupBy("source", "last", "left").agg(fitting.alias("chosen"))
-    return (sources.join(chosen.select(F.col("source").alias("s"), "last", "chosen"),
-                         F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "n_rows"))
+    return stored(sources.join(chosen.select(F.col("source").alias("s"), "last", "chosen"),
+                               F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "n_rows"), "mixing")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with source, size and draw) plus their plan and ``copies``, how often each is taken."""
-    joined = rows.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    joined = with_source(rows, plan, plan.count())
     sampled = (_bucket() < F.col("last")) | ((_bucket() == F.col("last")) & F.array_contains("chosen", F.col("draw")))
     copies = F.col("whole") + F.coalesce(sampled.cast("int"), F.lit(0))
     return joined.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)))

@@ -191,15 +191,16 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents left when each group of near copies keeps one, in their own columns.
 
-    The row with the group's smallest id stays (null ids last, repeated ids
-    by storage order).
+    The row with the group's smallest id stays (null ids last, repeated ids by
+    a hash of their texts; of rows equal in id and text one stays).  Whole
+    rows are shuffled once, by that hash, and never stored.
     """
     ship_package(docs.sparkSession)
-    marked = stored(docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"),
-                                simhash(F.col(text_col)).alias("fp"),
-                                F.monotonically_increasing_id().alias("at")), "near-copies")
-    keys = marked.select("fp", "id", "at")
-    order = F.struct(F.col("id").isNull(), "id", "at")
-    first = (keys.join(component_labels(keys, "id"), "fp")
-             .groupBy("component").agg(F.min_by("at", order).alias("at")))
-    return marked.join(first, "at", "left_semi").select("row.*")
+    key = [F.xxhash64(F.lit(seed), id_col, text_col).alias(f"key{seed}") for seed in (0, 1)]
+    marked = stored(docs.select(F.col(id_col).alias("id"), *key, simhash(F.col(text_col)).alias("fp")), "near-copies")
+    order = F.struct(F.col("id").isNull(), "id", "key0", "key1")
+    first = (marked.join(component_labels(marked, "id"), "fp")
+             .groupBy("component").agg(F.min_by(F.struct("key0", "key1"), order).alias("kept")).select("kept.*"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *key)
+    return (rows.join(first, ["key0", "key1"], "left_semi")
+            .groupBy("key0", "key1").agg(F.first("row").alias("row")).select("row.*"))

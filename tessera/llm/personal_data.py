@@ -168,8 +168,19 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced by its kind; all rows and columns stay."""
-    rows = docs.select(F.struct(*docs.columns).alias("document"), text_col)
-    found = find_personal_data(rows, "document")
-    text = redacted(F.col(f"document.{text_col}"), F.col("spans"))
-    return found.select(F.col("document").withField(text_col, text).alias("document")).select("document.*")
+    """``docs`` with personal data in ``text_col`` replaced by its kind; all rows and columns stay.
+
+    Spans depend on the text alone, so what context revealed is kept by a hash
+    of the text and whole documents are neither stored nor shuffled more than once.
+    """
+    key = [F.xxhash64(F.lit(seed), text_col).alias(f"key{seed}") for seed in (0, 1)]
+    marks = marked(docs.select(text_col, *key), "key0", "key1", text_col=text_col)
+    found = (marks.select("row", "key0", "key1").join(discovered(marks, docs, text_col), "row")
+             .groupBy("key0", "key1").agg(F.first("found").alias("found")))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), *key).join(found, ["key0", "key1"], "left")
+    text = F.col(f"document.{text_col}")
+    known = known_formats(F.coalesce(text, F.lit("")))
+    spanned = rows.withColumn("spans", F.concat(known, F.coalesce("found", F.slice(known, 1, 0))))
+    return (spanned.select("document", _named("spans").alias("spans"))
+            .select(F.col("document").withField(text_col, redacted(text, F.col("spans"))).alias("document"))
+            .select("document.*"))

@@ -50,6 +50,16 @@ def test_sources_come_near_their_targets(spark):
     assert {r.doc_id: r.copies for r in got} == {r.doc_id: r.copies for r in again}
 
 
+def test_many_sources_join_alike(spark, monkeypatch):
+    rows = mixing.measured(made_up_documents(spark), "doc_id")
+
+    def copies():
+        return {r.doc_id: r.copies for r in mixing.with_copies(rows, mixing.mixing_plan(rows)).collect()}
+    few = copies()
+    monkeypatch.setattr(mixing, "SENT_SOURCES", 0)
+    assert copies() == few
+
+
 def test_every_document_of_a_source_has_the_same_chance(spark):
     docs = made_up_documents(spark)
     share = []

@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 2
 QUADRATIC_AT = 4096      # piece length at which attention costs as much as the linear layers
 BLOCK_SEQUENCES = 512    # sequences packed together
+LINE_WORDS = 100         # new words encoded as one text
 CACHED_WORDS = 400_000   # distinct words whose ids a worker remembers
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, "
@@ -44,6 +45,18 @@ class WordTokenizer:
         self._encode = Tokenizer.from_str(definition).encode_batch
         self._ids: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]):
+        """Encode words as lines of many, which costs half as much as one by one, and cut the ids by word."""
+        lines = [[w.decode() for w in words[at:at + LINE_WORDS]] for at in range(0, len(words), LINE_WORDS)]
+        known = iter(words)
+        for line, found in zip(lines, self._encode([" ".join(line) for line in lines], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.array([start for start, _ in found.offsets])
+            last = 0
+            for end in np.searchsorted(starts, np.cumsum([len(w) + 1 for w in line])).tolist():
+                self._ids[next(known)] = ids[4 * last:4 * end]
+                last = end
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [(t or "").encode().lower().split() for t in texts]
@@ -54,9 +67,7 @@ class WordTokenizer:
         stems = {w: w[:-1] for w in unseen if w[-1:] in b".," and w[-2:-1].isalpha()}
         new = list(({stems.get(w, w) for w in unseen} | {b".", b","}) - self._ids.keys())
         for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self._encode([w.decode() for w in part], add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            self._learn(new[at:at + 10_000])
         self._ids.update((w, self._ids[stem] + self._ids[w[-1:]]) for w, stem in stems.items())
         get = self._ids.__getitem__
         return [b"".join(map(get, words)) for words in split]

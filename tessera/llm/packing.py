@@ -28,7 +28,7 @@ SEPARATOR_ID = 2
 QUADRATIC_AT = 4096      # piece length at which attention costs as much as the linear layers
 BLOCK_SEQUENCES = 512    # sequences packed together
 LINE_WORDS = 100         # new words encoded as one text
-CACHED_WORDS = 400_000   # distinct words whose ids a worker remembers
+CACHED_WORDS = 1_000_000   # distinct words whose ids a worker remembers
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -62,7 +62,7 @@ class WordTokenizer:
         split = [(t or "").encode().lower().split() for t in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
-        unseen = {w for words in split for w in words if w not in self._ids}
+        unseen = set().union(*split).difference(self._ids)
         # A full stop or comma after a letter is a token of its own, so the word before it is looked up instead.
         stems = {w: w[:-1] for w in unseen if w[-1:] in b".," and w[-2:-1].isalpha()}
         new = list(({stems.get(w, w) for w in unseen} | {b".", b","}) - self._ids.keys())

@@ -12,32 +12,74 @@ import pytest
 from tessera.llm import language_model, page_language, quality_model
 
 
-def kt(zeros, ones):
-    return (math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1) - math.log(math.pi))
-
-
-def test_mixture_equals_the_weighted_trees(monkeypatch):
-    """The next decision's chance is the ratio of two weighted probabilities, as the method defines it."""
-    rng = np.random.default_rng(0)
-    counts = np.zeros((language_model.CLASSES ** language_model.DEPTH, 256), np.int64)
-    for context in (5, 5 + 32, 5 + 32 * 7 + 1024 * 3, 9):
-        counts[context] = rng.integers(0, 6, 256)
-    table = language_model.weighted_model(counts)
-    assert np.allclose((10.0 ** table.astype(float)).sum(1), 1, atol=1e-4)
-
-    def weighted(counts, digits, depth=0, low=0):
-        """log P_w of the first decision (byte below 128 or not) in the subtree of a context."""
-        step = 32 ** depth
-        own = counts[low::step].sum(0)
-        estimate = kt(own[:128].sum(), own[128:].sum())
-        if depth == language_model.DEPTH:
-            return estimate
-        used = {c for c in range(32) if counts[low + c * step::step * 32].any()}
-        return np.logaddexp(estimate, sum(weighted(counts, digits, depth + 1, low + c * step) for c in used)) - math.log(2)
-    more = counts.copy()
-    more[5 + 32, 200] += 1
-    chance = math.exp(weighted(more, None) - weighted(counts, None))
-    assert (10.0 ** table[5 + 32, 128:].astype(float)).sum() == pytest.approx(chance, abs=1e-4)
+def weighted_by_hand(text, context, byte, short):
+    """Chance of a byte after a context, by recursion over the contexts of one text."""
+    depth, prior = language_model.DEPTH, language_model.PRIOR
+    whole = language_model.START + text + bytes([language_model.END])
+    seen = [(whole[k - depth:k], whole[k]) for k in range(depth, len(whole))]
+
+    def estimate(end, b):
+        if len(end) == 1:
+            return short[end[0], b]
+        after = [x for c, x in seen if c.endswith(end)]
+        return (after.count(b) + prior * estimate(end[1:], b)) / (len(after) + prior)
+
+    def coded(end):
+        after = Counter(x for c, x in seen if c.endswith(end))
+        own = math.lgamma(prior) - math.lgamma(prior + after.total())
+        for b, n in after.items():
+            mean = prior * estimate(end[1:], b)
+            own += math.lgamma(n + mean) - math.lgamma(mean)
+        if len(end) == depth:
+            return own, None, own
+        below = sum(coded(bytes([c]) + end)[2] for c in {c[-len(end) - 1] for c, _ in seen if c.endswith(end)})
+        return own, below, np.logaddexp(own, below) - math.log(2)
+
+    def mixed(size):
+        end = context[-size:]
+        if size == depth:
+            return estimate(end, byte)
+        own, below, _ = coded(end)
+        weight = 1 / (1 + math.exp(below - own))
+        return weight * estimate(end, byte) + (1 - weight) * mixed(size + 1)
+    return mixed(2)
+
+
+def test_mixture_equals_the_weighted_trees():
+    text = "abracadabra abracadabra, мама мыла раму".encode()
+    cell, n = np.unique(np.concatenate([*language_model.cells(text)]), return_counts=True)
+    pairs = np.zeros((256, 256))
+    np.add.at(pairs, (cell >> 8 * language_model.DEPTH, cell & 255), n)
+    short = language_model.short_estimates(pairs)
+    for context in (b"acadab", b"zzzdab", "ама".encode()):
+        start = sum(c << 8 * (k + 1) for k, c in enumerate(context))
+        asked = np.arange(start, start + 256)
+        every = np.union1d(cell, asked)
+        counts = np.zeros(len(every), np.int64)
+        counts[np.searchsorted(every, cell)] = n
+        chances = 10 ** language_model.weighted_chances(every, counts, short)[np.searchsorted(every, asked)]
+        assert chances.sum() == pytest.approx(1)
+        for byte in (ord("r"), ord("b"), 0xD0, 7):
+            assert chances[byte] == pytest.approx(weighted_by_hand(text, context, byte, short))
+
+
+def test_letters_outside_ascii_have_contexts(spark):
+    """Which Chinese letter follows depends on the one before it."""
+    docs = spark.createDataFrame([("天地玄黄宇宙洪荒" * 40,)] * 3, "text string")
+    asked = spark.createDataFrame([(1, "天地玄黄宇宙洪荒" * 3), (2, "天玄地宇黄洪宙荒" * 3)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, docs, "doc_id").collect()}
+    assert score[1] > -15 and score[2] < 3 * score[1]
+
+
+def test_cells_in_memory_and_joined_score_alike(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"the {k} cats and {k * k} dogs, élan") for k in range(40)], "doc_id long, text string")
+
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id % 3 > 0"), "doc_id").collect()}
+    held = scores()
+    monkeypatch.setattr(language_model, "frequent_cells", lambda *_: (
+        np.full(1 << language_model.SLOTS_BITS, -1), np.zeros(1 << language_model.SLOTS_BITS, np.float32)))
+    assert scores() == pytest.approx(held, rel=1e-5)
 
 
 def test_base_score_and_odd_rows(spark):

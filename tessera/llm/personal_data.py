@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by format.
-They then serve as seeds: the word before an identifier is a pattern, patterns
-and identifiers form a graph, and both sides are scored in turn.  A pattern is
+They then serve as seeds: the word before an identifier, with the signs after
+it, is a pattern, patterns and identifiers form a graph, and both sides are
+scored in turn until nothing new is found.  A pattern is
 trusted if most of its occurrences in the whole corpus precede known
 identifiers; whatever looks like an identifier after a trusted pattern becomes
 known, wherever it occurs, and may support further patterns.
@@ -26,13 +27,15 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # What may be an identifier of a format not known: a number with up to four letters before it.
 IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z]{0,4}+-?[0-9]{3,}+(?:[-./]?[A-Za-z0-9]++)*+"
 IDENTIFIER_DIGITS = 6
-# The word before a match, without its case.
-BEFORE = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
+# A word with the signs that follow it; + stands alone, as phone numbers start with it.
+LETTER, SIGN = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}+\x20\x09-\x0D]"
+PIECE = rf"{LETTER}*+{SIGN}++|{LETTER}++|\+"
+# The piece before a match, of which the first character is there too.  Letters that run into the match are none.
+BEFORE = rf"(?s)({LETTER}*+{SIGN}+|{LETTER}++(?=[+\x20\x09-\x0D])|\+)[\x20\x09-\x0D]*+.$"
 BEFORE_CHARS = 60
 
 PATTERN_VALUES = 3       # different known identifiers that must follow a pattern
 PATTERN_SHARE = 0.5      # share of a pattern's occurrences that known identifiers follow
-ROUNDS = 3
 WORD_SLOTS = 1 << 16
 
 
@@ -44,15 +47,16 @@ def matches(text: Column, pattern: str, rank: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,value:string,before:string>>")
-    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last"), none.alias("spans"))
 
     def add(so_far: Column, piece: Column) -> Column:
         start = so_far["at"] + F.char_length(piece["between"])
         end = start + F.char_length(piece["value"])
-        before = F.lower(F.regexp_extract(F.right(piece["between"], F.lit(BEFORE_CHARS)), BEFORE, 1))
+        context = F.right(F.concat(so_far["last"], piece["between"]), F.lit(BEFORE_CHARS))
+        before = F.lower(F.regexp_extract(F.concat(context, F.left(piece["value"], F.lit(1))), BEFORE, 1))
         span = F.struct(F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"),
                         piece["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), piece["value"].alias("last"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
     pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
                         lambda between, value: F.struct(between.alias("between"), value.alias("value")))
     return F.when(F.size(found) > 0, F.aggregate(pieces, first, add, lambda s: s["spans"])).otherwise(none)
@@ -92,7 +96,9 @@ def marked(docs: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
 
 
 def pattern_counts(texts: DataFrame, uses: DataFrame, text_col: str = "text") -> DataFrame:
-    """``before`` and ``total``: how often each possible pattern occurs as a word of the corpus.
+    """``before`` and ``total``: how often each possible pattern occurs in the corpus, whatever follows it.
+
+    Signs and words inside identifiers are not places where one may follow.
 
     Words are first held against the patterns' hash slots, of which there is
     a fixed number, so that only few of them are shuffled.
@@ -102,25 +108,31 @@ def pattern_counts(texts: DataFrame, uses: DataFrame, text_col: str = "text") ->
     possible = (uses.where("before <> ''").groupBy("before")
                 .agg(F.count_distinct("value").alias("values")).where(F.col("values") >= PATTERN_VALUES))
     slots = possible.select(slot("before")).distinct()
-    words = texts.select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("before"))
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(PIECE), F.lit(0))).alias("before"))
     counts = (words.withColumn("slot", slot("before")).join(F.broadcast(slots), "slot", "left_semi")
               .groupBy("before").agg(F.count(F.lit(1)).alias("total")))
-    return counts.join(possible.select("before"), "before", "left_semi")
+    pieces = F.regexp_extract_all(F.lower("value"), F.lit(PIECE), F.lit(0))
+    inside = (uses.select(F.explode(F.slice(pieces, F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(0)))).alias("before"))
+              .groupBy("before").agg(F.count(F.lit(1)).alias("inside")))
+    return (counts.join(possible.select("before"), "before", "left_semi").join(inside, "before", "left")
+            .select("before", (F.col("total") - F.coalesce("inside", F.lit(0))).alias("total")))
 
 
-def discovered(marks: DataFrame, texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def discovered(marks: DataFrame, texts: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` and its ``found`` spans: candidates that trusted patterns lead to."""
     uses = stored(marks.select("row", F.explode(F.concat("known", "candidates")).alias("s")).select("row", "s.*"),
                   "personal-data")
     totals = stored(pattern_counts(texts, uses, text_col), "personal-data")
-    known = uses.where(F.col("rank") < len(KINDS) - 1).select("value").distinct()
-    for _ in range(rounds):
+    known = stored(uses.where(F.col("rank") < len(KINDS) - 1).select("value").distinct(), "personal-data")
+    before, now = -1, known.count()
+    while now > before:
         trusted = (uses.join(known, "value", "left_semi").groupBy("before")
                    .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("value").alias("values"))
                    .join(totals, "before")
                    .where((F.col("values") >= PATTERN_VALUES) & (F.col("hits") >= PATTERN_SHARE * F.col("total"))))
         led_to = uses.join(trusted, "before", "left_semi").select("value")
         known = stored(known.unionByName(led_to).distinct(), "personal-data")
+        before, now = now, known.count()
     return (uses.where(F.col("rank") == len(KINDS) - 1).join(known, "value", "left_semi")
             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "end", "value", "before"))).alias("found")))
 

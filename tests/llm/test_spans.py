@@ -74,6 +74,31 @@ def test_context_reveals_unknown_identifiers(spark):
     assert personal_data.without_personal_data(docs.limit(0)).count() == 0
 
 
+def found_after(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs, "doc_id").collect()}
+
+
+def test_context_may_touch_the_identifier(spark):
+    """Phone numbers and identifiers are made up."""
+    seeds = [f"{sign}+1 (555) 555-01{k} now" for sign in ("tel:", "see (", "a fax:") for k in range(10, 15)]
+    found = found_after(spark, [*seeds, "tel:X9876543 now", "see (B7654321) now", "fax: C1234567", "tel D7654321"])
+    assert [found[len(seeds) + k] for k in range(4)] == [["found"], ["found"], ["found"], []]
+    # Mostly followed by other things, the same context says nothing.
+    found = found_after(spark, [*seeds[:5], *["tel:none"] * 9, "tel:X9876543 now"])
+    assert found[14] == []
+
+
+def test_discovery_goes_on_while_it_finds(spark):
+    """Each made-up word is trusted only through what the one before it revealed."""
+    texts = [f"ring +1 (555) 555-01{k} now" for k in range(10, 16)]
+    words = ["ring", "dial", "call", "page", "text", "wire", "mail"]
+    for n, (word, following) in enumerate(zip(words, words[1:])):
+        texts += [f"{w} X{n}98765{k} now" for k in range(3) for w in (word, following)]
+    found = found_after(spark, [*texts, "mail Y1234567 now"])
+    assert found[len(texts)] == ["found"]
+
+
 def test_random_keys_are_told_from_writing(spark):
     rng = random.Random(4)
     letters = secrets_scan.ALPHABETS[-1]

@@ -6,12 +6,16 @@ are ranked by random odds divided by inclusion odds, and the lowest ranks are
 taken until the source's remaining words are reached.  The random numbers are
 hashes of the rows, so a rerun takes the same documents.
 
-Ranks are counted in buckets: only the bucket in which a source's quota runs
-out is looked at row by row, so no source is ever sorted in one task.
+Ranks are counted in buckets: only a bucket in which a source's quota runs out
+is looked at row by row, so no source is ever sorted in one task.  Documents too
+long for what is missing are passed over and later ranks fill the rest.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,12 +97,41 @@ def _bucket() -> Column:
     return F.floor(_rank(F.col("draw"), F.col("share")) * F.col("buckets"))
 
 
+def _step(rows: DataFrame, open_sources: DataFrame, n_sources: int) -> DataFrame:
+    """Fills what is ``left`` of each open source's quota from the buckets behind ``after``.
+
+    Documents of ``limit`` words or more are passed over.  All others before
+    bucket ``last`` are taken, and from it those with the draws ``chosen``: in
+    rank order each document that fits, or that ends nearer to the quota than
+    the sample is without it and exceeds it by less than a ``mean`` document.
+    """
+    placed = (with_source(rows.select("source", "size", "draw"), open_sources, n_sources).withColumn("bucket", _bucket())
+              .where((F.col("bucket") > F.col("after")) & (F.col("size") < F.col("limit")) & (F.col("size") > 0)))
+    up_to = Window.partitionBy("source").orderBy("bucket")
+    ends = (placed.groupBy("source", "left", "bucket").agg(F.sum("size").alias("words"))
+            .withColumn("filled", F.sum("words").over(up_to)).where(F.col("filled") >= F.col("left")).groupBy("source")
+            .agg(F.min(F.struct("bucket", (F.col("left") - F.col("filled") + F.col("words")).alias("missing"))).alias("end"))
+            .select("source", F.col("end.bucket").alias("last"), F.col("end.missing").alias("missing")))
+    at_end = (with_source(placed, ends, n_sources).where(F.col("bucket") == F.col("last"))
+              .groupBy("source", "last", "missing", "mean", "draw")
+              .agg(F.sum("size").alias("size"), F.min(_rank(F.col("draw"), F.col("share"))).alias("rank")))
+
+    def fill(got: Column, x: Column) -> Column:
+        taken = F.struct(F.greatest(got["left"] - x["size"], F.lit(0.0)).alias("left"),
+                         F.concat(got["chosen"], F.array(x["draw"])).alias("chosen"))
+        return F.when(x["size"] < got["left"] + F.least(got["left"], F.col("mean")), taken).otherwise(got)
+    filled = F.aggregate(F.sort_array(F.collect_list(F.struct("rank", "draw", "size"))),
+                         F.struct(F.col("missing").cast("double").alias("left"), F.array().cast("array<bigint>").alias("chosen")), fill)
+    chosen = at_end.groupBy("source", "last", "missing", "mean").agg(filled.alias("end")).select(F.col("source").alias("s"), "last", "end")
+    return open_sources.drop("left").join(chosen, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "share", "buckets", "mean", "after", "limit", F.coalesce("last", "buckets").alias("last"),
+        F.coalesce("end.chosen", F.array().cast("array<bigint>")).alias("chosen"), F.coalesce("end.left", F.lit(0.0)).alias("left"))
+
+
 def mixing_plan(rows: DataFrame, **targets) -> DataFrame:
-    """One row per source: its target, certain copies and where its sample ends.
+    """One row per source: its target, certain copies and the ``steps`` that fill its sample.
 
-    ``rows`` come from ``measured``.  ``last`` is the bucket of ranks in which
-    the quota runs out and ``chosen`` the draws taken from it: in rank order,
-    each document that still fits.  ``share`` is null where nothing is sampled.
+    ``rows`` come from ``measured``.  ``share`` is null where nothing is sampled.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_rows"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -108,36 +141,25 @@ def mixing_plan(rows: DataFrame, **targets) -> DataFrame:
         .withColumn("share", F.when(copies > F.col("whole"), copies - F.col("whole")))
         .withColumn("buckets", F.least(F.ceil(F.col("n_rows") / BUCKET_ROWS), F.lit(MAX_BUCKETS))), "mixing")
     n_sources = sources.count()
-    placed = with_source(rows.select("source", "size", "draw"),
-                         sources.where("share is not null").select("source", "share", "buckets"), n_sources)
-    filled = placed.groupBy("source", _bucket().alias("bucket")).agg(F.sum("size").alias("words"))
-    up_to = Window.partitionBy("source").orderBy("bucket")
-    quota = F.col("share") * F.col("source_size")
-    ends = (filled.withColumn("after", F.sum("words").over(up_to))
-            .join(sources.select(F.col("source").alias("s"), quota.alias("quota")),
-                  F.col("source").eqNullSafe(F.col("s")))
-            .where(F.col("after") >= F.col("quota")).groupBy("source")
-            .agg(F.min(F.struct("bucket", (F.col("quota") - F.col("after") + F.col("words")).alias("left"))).alias("end"))
-            .select("source", F.col("end.bucket").alias("last"), F.col("end.left").alias("left")))
-    at_end = (with_source(placed, ends, n_sources).where(_bucket() == F.col("last"))
-              .groupBy("source", "last", "left", "draw")
-              .agg(F.sum("size").alias("size"), F.min(_rank(F.col("draw"), F.col("share"))).alias("rank")))
-    fitting = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("rank", "draw", "size"))),
-        F.struct(F.col("left").cast("double").alias("left"), F.array().cast("array<bigint>").alias("chosen")),
-        lambda got, x: F.when(x["size"] <= got["left"], F.struct(
-            (got["left"] - x["size"]).alias("left"),
-            F.concat(got["chosen"], F.array(x["draw"])).alias("chosen"))).otherwise(got),
-        lambda got: got["chosen"])
-    chosen = at_end.groupBy("source", "last", "left").agg(fitting.alias("chosen"))
-    return stored(sources.join(chosen.select(F.col("source").alias("s"), "last", "chosen"),
-                               F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "n_rows"), "mixing")
+    still_open = sources.where("share is not null").select(
+        "source", "share", "buckets", (F.col("source_size") / F.col("n_rows")).alias("mean"), F.lit(-1).cast("long").alias("after"),
+        (F.col("share") * F.col("source_size")).alias("left"), F.lit(math.inf).alias("limit"))
+    steps = []
+    while not steps or not still_open.isEmpty():
+        steps.append(stored(_step(rows, still_open, n_sources), "mixing"))
+        still_open = steps[-1].where("left >= 1 and last < buckets - 1").select(
+            "source", "share", "buckets", "mean", F.col("last").alias("after"), "left",
+            (F.col("left") + F.least("left", "mean")).alias("limit"))
+    by_source = (reduce(DataFrame.unionByName, steps).groupBy(F.col("source").alias("s"))
+                 .agg(F.collect_list(F.struct("after", "limit", "last", "chosen")).alias("steps")))
+    return stored(sources.join(by_source, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "n_rows"), "mixing")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with source, size and draw) plus their plan and ``copies``, how often each is taken."""
-    joined = with_source(rows, plan, plan.count())
-    sampled = (_bucket() < F.col("last")) | ((_bucket() == F.col("last")) & F.array_contains("chosen", F.col("draw")))
+    joined = with_source(rows, plan, plan.count()).withColumn("bucket", _bucket())
+    sampled = F.exists("steps", lambda s: (F.col("bucket") > s["after"]) & (F.col("size") < s["limit"]) & (
+        (F.col("bucket") < s["last"]) | ((F.col("bucket") == s["last"]) & F.array_contains(s["chosen"], F.col("draw")))))
     copies = F.col("whole") + F.coalesce(sampled.cast("int"), F.lit(0))
     return joined.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)))
 

@@ -71,6 +71,16 @@ def test_every_document_of_a_source_has_the_same_chance(spark):
     assert sum(share) / 5 == pytest.approx(0.3, abs=0.04)
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    words = F.when(F.col("id") == 0, 300_000).otherwise(400)
+    docs = spark.range(1001).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.array_repeat(F.lit("w"), words)).alias("text"),
+                                    F.lit("a").alias("source"))
+    for seed in range(6):
+        rows = mixing.measured(docs, "doc_id", seed=seed)
+        taken = mixing.with_copies(rows, mixing.mixing_plan(rows, total_share=0.5)).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+        assert abs(taken - 350_000) <= 200
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "a"), (None, "x y", None, "b"), (None, "x y", None, "b"), (2, "", "", "c"), (2, "p q r", "", "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")

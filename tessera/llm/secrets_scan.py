@@ -37,10 +37,10 @@ NOT_TOKEN = re.compile(r"[^A-Za-z0-9+/_-]+")
 # Alphabets a token may be written in, smallest first.
 ALPHABETS = ("0123456789", "0123456789abcdef", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789",
-             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
+             *("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789" + signs for signs in ("", "+/", "-_", "+/_-")))
 _INDEX = [{c: k for k, c in enumerate(a)} for a in ALPHABETS]
 LENGTHS = (24, 28, 32, 40, 48, 64, 96)    # upper ends of the length classes
-SCORE_STEPS = 20
+SCORE_STEPS = 20         # half a bit of the p-value each: one random key in 250 is below them
 
 
 def _two_sided(z: float) -> float:
@@ -80,13 +80,13 @@ def alphabet_of(token: str) -> int:
 
 
 def randomness(token: str, alphabet: int) -> int:
-    """Score of a token in steps of 1/20; 0 if it isn't written in the alphabet."""
+    """Score of a token on a logarithmic scale of p-values; 0 if it isn't written in the alphabet."""
     index, letters = _INDEX[alphabet], len(ALPHABETS[alphabet])
     if not set(token) <= index.keys():
         return 0
     codes = np.array([index[c] for c in token])
-    score = min(uniformity(codes, letters), runs(codes, letters), serial_correlation(codes))
-    return min(int(score * SCORE_STEPS), SCORE_STEPS - 1)
+    chance = min(uniformity(codes, letters), runs(codes, letters), serial_correlation(codes))
+    return max(SCORE_STEPS - 1 + math.floor(2 * math.log2(chance)), 0) if chance > 0 else 0
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:

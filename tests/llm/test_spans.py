@@ -109,3 +109,14 @@ def test_random_keys_are_told_from_writing(spark):
     found = {r.doc_id: len(r.spans) for r in secrets_scan.find_secrets(docs, "doc_id").collect()}
     assert sum(found[k] for k in range(60)) >= 45
     assert sum(found[100 + k] for k in range(60)) == 0
+
+
+def test_random_keys_of_every_alphabet_and_length_are_found(spark):
+    """The keys are made up."""
+    rng = random.Random(5)
+    base62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    plain = "the committee of neighbouring municipalities discussed transportation " * 22
+    rows = [(k, plain + "".join(rng.choice(base62 + signs) for _ in range(length)) + " end")
+            for signs, length in (("", 40), ("", 300), ("+/", 600), ("-_", 600)) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sum(len(r.spans) > 0 for r in secrets_scan.find_secrets(docs, "doc_id").collect()) >= 392

@@ -27,7 +27,6 @@ from tessera.session import ship_package
 from tessera.tables import read_table
 
 SLOTS = 1 << 15          # letter trigrams are counted by hash
-MOST_LANGUAGES = 100     # the commonest languages of the training texts
 SMOOTHING = 20.0         # pages' worth of the wider prior in each narrower one
 TEXT_TRUST = 0.2         # weight of a trigram: neighbours share letters
 HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
@@ -54,10 +53,9 @@ def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def trigram_model(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and, for each, the log probability of every slot, from ``text`` and ``lang``."""
     named = texts.where(F.col("lang").isNotNull() & (F.col("lang") != "")).select("text", F.lower("lang").alias("lang"))
-    common = [r["lang"] for r in named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
-    counts = (named.where(F.col("lang").isin(common)).mapInPandas(_count_trigrams, "lang string, slot int, n long")
+    languages = sorted(r["lang"] for r in named.select("lang").distinct().collect())
+    counts = (named.mapInPandas(_count_trigrams, "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(common)
     table = np.full((len(languages), SLOTS), 0.5)
     for language, part in counts.groupby("lang"):
         table[languages.index(language), part["slot"]] += part["n"]

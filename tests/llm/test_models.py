@@ -158,3 +158,13 @@ def test_page_language_uses_every_kind_of_evidence(spark):
     assert dict(got) == {k: "de" if k < 30 or k in (90, 92) else "en" for k, *_ in pages}
     assert page_language.identify(frame.limit(0), training, "page_id").count() == 0
     assert page_language.identify(frame, training.limit(0), "page_id").where("language is null").count() == len(pages)
+
+
+def test_every_labelled_language_is_learned(spark):
+    """The languages are made up: each writes in two letters of its own."""
+    letters = [chr(0x4E00 + k) for k in range(220)]
+    text = {k: f"{letters[2 * k]}{letters[2 * k + 1]} " * 30 for k in range(105)}
+    training = spark.createDataFrame([(t, f"l{k:03}") for k, t in text.items()], "text string, lang string")
+    learned, model = page_language.trigram_model(training)
+    assert learned == [f"l{k:03}" for k in text]
+    assert [int(model[:, page_language.trigram_slots(t)].sum(1).argmax()) for t in text.values()] == list(text)

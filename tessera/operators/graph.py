@@ -74,6 +74,60 @@ def weighted_projection(links: DataFrame, group: str, member: str, *,
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
+def projection_centrality(links: DataFrame, group: str, member: str, *, damping: float = 0.85,
+                          tolerance: float = 1e-7) -> DataFrame:
+    """Centrality of every member in the weighted projection, without building the projection.
+
+    ``strength`` is the total weight of a member's links.  ``centrality`` is
+    the share of time that a random walk spends there if it follows a link
+    with probability ``damping`` (heavier links more often) and otherwise, or
+    from a member without links, goes to any member.  The shares add up to 1.
+
+    A walk to a co-member is a walk to a group and back, so each round joins
+    the links twice and never pairs members.  The rounds are those of the
+    conjugate gradient method; they end when every value is known to be
+    within ``tolerance`` of itself.  Rows with a null member are ignored, and
+    members with no group but null are without links.
+    """
+    distinct = cut_lineage(links.select(F.col(group).alias("g"), F.col(member).alias("m"))
+                           .where(F.col(member).isNotNull()).distinct())
+    sizes = distinct.where("g is not null").groupBy("g").agg((F.count(F.lit(1)) - 1).alias("others"))
+    members = cut_lineage(distinct.join(sizes, "g", "left").groupBy("m").agg(
+        F.count("g").alias("groups"), F.coalesce(F.sum("others"), F.lit(0)).alias("s")))
+    n, alone = members.agg(F.count(F.lit(1)), F.count_if(F.col("s") == 0)).first()
+    if not n:
+        return members.select(F.col("m").alias(member), F.col("s").alias("strength"), F.lit(0.0).alias("centrality"))
+    jump = (1 - damping) / n / (1 - damping * alone / n)
+    linked = members.where("s > 0")
+    # The unknown is centrality divided by strength, which is nearly even from the start.
+    start = F.lit((1 - alone * jump)) / F.lit(max(members.agg(F.sum("s")).first()[0], 1))
+    state = linked.withColumns({"x": start, "r": F.lit(None).cast("double"), "p": start})
+
+    def applied(state: DataFrame, column: str) -> DataFrame:
+        """Adds q, what the members' equations make of ``column``."""
+        pairs = distinct.where("g is not null")
+        sums = pairs.join(state.select("m", column), "m").groupBy("g").agg(F.sum(column).alias("t"))
+        back = pairs.join(sums, "g").groupBy("m").agg(F.sum("t").alias("t"))
+        q = F.col("s") * F.col(column) - damping * (F.col("t") - F.col("groups") * F.col(column))
+        return cut_lineage(state.join(back, "m").withColumn("q", q).drop("t"))
+
+    state = applied(state, "x").withColumn("r", jump - F.col("q"))
+    state = state.withColumn("p", F.col("r") / F.col("s"))
+    size = F.sum(F.col("r") * F.col("r") / F.col("s"))
+    # No value is off by more than the largest residual, relative to its strength, over 1 - damping.
+    off = F.max(F.abs("r") / F.col("s")) / (1 - damping)
+    now, error, least = state.agg(size, off, F.min("x")).first()
+    while now and error > tolerance * least:
+        state = applied(state.drop("q"), "p")
+        step = now / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = state.withColumns({"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("q")})
+        before, (now, error, least) = now, state.agg(size, off, F.min("x")).first()
+        state = state.withColumn("p", F.col("r") / F.col("s") + now / before * F.col("p"))
+    found = state.select("m", (F.col("x") * F.col("s")).alias("c"))
+    return members.join(found, "m", "left").select(
+        F.col("m").alias(member), F.col("s").alias("strength"), F.coalesce("c", F.lit(jump)).alias("centrality"))
+
+
 def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str, *,
                          chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Count ordered position pairs of members within each group.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.frames import pick_row
-from tessera.operators.graph import ordered_cooccurrence, weighted_projection
+from tessera.operators.graph import ordered_cooccurrence, projection_centrality, weighted_projection
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -119,3 +119,8 @@ def unipartite_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members connected by the number of distinct items both borrowed."""
     return weighted_projection(_events(spark, data_dir), "item_uri", "member_id")
+
+
+def member_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each member is to the co-borrowing network, and the total weight of their links."""
+    return projection_centrality(_events(spark, data_dir), "item_uri", "member_id")

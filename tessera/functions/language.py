@@ -36,6 +36,26 @@ FUNCTION_WORDS = {
            "una", "sono", "nel", "nella", "alla", "questo", "anche", "tra", "non", "ed", "lo"],
 }
 
+# Further languages that ``with_written_language`` tells apart, and words that languages share.
+MORE_FUNCTION_WORDS = {
+    "fr": ["que", "sont", "plus", "ou"], "es": ["la", "en", "un", "de", "e"],
+    "pt": ["a", "de", "um", "que", "se"], "it": ["la", "le", "un", "e", "in", "su", "i", "del", "da"],
+    "yo": ["ati", "àti", "awon", "àwọn", "ti", "ni", "fun", "pelu", "ninu", "lati", "je", "naa", "tabi", "si", "ki"],
+    "tl": ["ang", "ng", "mga", "sa", "at", "ito", "ay", "na", "si", "hindi", "isang", "nang", "kung", "ba", "para"],
+    "sw": ["na", "ya", "wa", "kwa", "ni", "za", "katika", "la", "cha", "hii", "kuhusu", "pia", "au", "kama", "yake"],
+    "xh": ["kunye", "ukuba", "kwaye", "kwi", "okanye", "ngoku", "apha", "ukuze", "ezi", "kuba", "yonke", "nje", "le"],
+    "zu": ["futhi", "ukuthi", "ngoba", "noma", "kanye", "kanti", "lapha", "ukuze", "lezi", "kodwa", "yonke", "nje", "le"],
+}
+
+# Letters and beginnings of words that hardly occur in the other languages.
+TELLING_PATTERNS = {
+    "fr": r"(?<!\p{L})(?:l|d|qu|n)['’]\p{L}|(?:eux|ées?|ques)(?!\p{L})", "de": r"ß|(?:ung|ungen|keit|sch)(?!\p{L})",
+    "es": r"[ñ¿¡]|(?:ción|ciones|dad|dades)(?!\p{L})", "pt": r"[ãõ]|(?:dade|dades|agem)(?!\p{L})",
+    "it": r"(?:zione|zioni|tà|ità|ggi)(?!\p{L})", "yo": r"[ẹọṣ]",
+    "xh": r"(?<!\p{L})(?:uku|isi|izi|ama|aba|umn|umb|ulw|kwe|nge|ngo)\p{L}",
+    "zu": r"(?<!\p{L})(?:uku|isi|izi|ama|aba|umn|umb|ulw|kwe|nge|ngo)\p{L}",
+}
+
 
 def _tokens(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
@@ -81,3 +101,29 @@ def detect_language(text_col, words: dict[str, list[str]] | None = None) -> Colu
     return F.struct(
         F.when(best["hits"] > 0, best["language"]).alias("language"),
         F.when(best["hits"] > 0, best["hits"] / total).alias("confidence"))
+
+
+def with_written_language(df: DataFrame, text_col: str, language_col: str = "written_language") -> DataFrame:
+    """Add the language that ``text_col`` is written in, judged from the text alone.
+
+    Chinese is told by its script.  For the others a function word counts two
+    if it belongs to one language and one if several share it, and each
+    telling pattern found counts two.  The highest sum wins, the language
+    listed first among equals.  Null without any evidence.
+    """
+    words = {code: FUNCTION_WORDS.get(code, []) + MORE_FUNCTION_WORDS.get(code, [])
+             for code in FUNCTION_WORDS | MORE_FUNCTION_WORDS}
+    listed = [w for table in words.values() for w in table]
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    scores = []
+    for code, table in words.items():
+        own = [w for w in table if listed.count(w) == 1]
+        score = sum(F.size(F.array_intersect("__tokens", F.array(*map(F.lit, group)))) for group in (table, own))
+        if code in TELLING_PATTERNS:
+            score = score + F.least(F.regexp_count(text, F.lit(TELLING_PATTERNS[code])), F.lit(5)) * 2
+        scores.append(score)
+    out = df.withColumn("__tokens", _tokens(F.col(text_col))).withColumn("__scores", F.array(*scores))
+    best = F.array_max("__scores")
+    code = F.element_at(F.array(*map(F.lit, words)), F.array_position(F.col("__scores"), best).cast("int"))
+    chinese = F.regexp_count(text, F.lit(r"\p{IsHan}")) > F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsHan}]]+"))
+    return out.withColumn(language_col, F.when(chinese, "zh").when(best > 0, code)).drop("__tokens", "__scores")

@@ -140,3 +140,45 @@ sums AS (SELECT id, count(*) AS degree, sum(weight) AS strength FROM ends GROUP
 SELECT p.id, coalesce(s.degree, 0)::BIGINT AS degree, coalesce(s.strength, 0)::BIGINT AS strength
 FROM (SELECT DISTINCT name AS id FROM staff_directory WHERE name IS NOT NULL) p
 LEFT JOIN sums s ON p.id = s.id"""
+
+# Nodes and edges of the exported graphs; characters that XML cannot hold are U+FFFD from the start.
+EXPORTED_ELEMENTS = r"""WITH s AS (
+  SELECT row_id, regexp_replace(COLUMNS(* EXCLUDE (row_id)), '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]', chr(65533), 'g')
+  FROM staff_directory),
+people AS (SELECT name AS id, arg_min(description, row_id) FILTER (description IS NOT NULL) AS description,
+                  arg_min(url, row_id) FILTER (url IS NOT NULL) AS url
+           FROM s WHERE name IS NOT NULL GROUP BY name),
+member AS (SELECT row_id, name, research_area AS id, 'research_area' AS variable, research_description, research_url FROM s
+           UNION ALL
+           SELECT row_id, name, committee_title, 'committee_title', research_description, research_url FROM s),
+kinds AS (SELECT id, variable, arg_min(research_description, row_id) FILTER (research_description IS NOT NULL) AS research_description,
+                 arg_min(research_url, row_id) FILTER (research_url IS NOT NULL) AS research_url
+          FROM member WHERE id IS NOT NULL GROUP BY id, variable),
+groups AS (SELECT * FROM kinds QUALIFY row_number() OVER (PARTITION BY id ORDER BY variable DESC) = 1),
+links AS (SELECT DISTINCT name, id FROM member WHERE name IS NOT NULL AND id IS NOT NULL)
+SELECT 'affiliations' AS document, 'node' AS element, coalesce(p.id, g.id) AS source, NULL AS target, NULL::BIGINT AS weight,
+       CASE WHEN g.id IS NULL THEN 0 ELSE 1 END::BIGINT AS bipartite, description, url, variable, research_description, research_url
+FROM people p FULL JOIN groups g ON p.id = g.id
+UNION ALL SELECT 'affiliations', 'edge', name, id, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM links
+UNION ALL SELECT 'projection', 'node', id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM people
+UNION ALL SELECT 'projection', 'edge', a.name, b.name, count(*), NULL, NULL, NULL, NULL, NULL, NULL
+          FROM links a JOIN links b ON a.id = b.id AND a.name < b.name GROUP BY a.name, b.name"""
+
+# Groups of the published graph, in which all missing affiliations are the group 'nan'.
+GROUP_WEIGHTS = """WITH links AS (
+  SELECT name, coalesce(research_area, 'nan') AS "group" FROM staff_directory
+  UNION SELECT name, coalesce(committee_title, 'nan') FROM staff_directory),
+sizes AS (SELECT "group", count(*) AS members FROM links WHERE name IS NOT NULL GROUP BY "group"),
+weighed AS (SELECT "group", members, members * (members - 1) // 2 AS pair_weight FROM sizes)
+SELECT *, pair_weight / nullif(sum(pair_weight) OVER (), 0) AS share FROM weighed"""
+
+# Rows whose name and committee member still disagree after the decisions so far.
+DIRECTORY_QUEUE = f"""WITH open AS (
+  SELECT s.*, d.additional_areas FROM staff_directory s LEFT JOIN {_LATEST_DECISION} d USING (row_id)
+  WHERE coalesce(s.name <> s.committee_member, true) AND d.corrected_name IS NULL)
+SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS position, count(*) OVER () AS total,
+       count(*) OVER () - row_number() OVER (ORDER BY row_id) + 1 AS remaining, name, committee_member, url,
+       CASE WHEN additional_areas IS NULL THEN research_area
+            WHEN research_area IS NULL THEN additional_areas
+            ELSE research_area || ', ' || additional_areas END AS research_area, research_url
+FROM open"""

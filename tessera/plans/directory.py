@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.functions.fuzzy import score_names_udf
 from tessera.operators import directory as D
-from tessera.operators.frames import mismatched
+from tessera.operators.frames import current_decisions, global_position, mismatched, pick_row
 from tessera.operators.graph import two_colouring, weighted_projection
 from tessera.operators.linkage import fuzzy_matches
-from tessera.session import run_dir, ship_package
+from tessera.session import cut_lineage, run_dir, ship_package
 from tessera.sources import html as H
 from tessera.tables import STAFF_DIRECTORY_COLUMNS, read_table
 
@@ -222,6 +222,24 @@ def append_research_areas(spark: SparkSession, data_dir: str) -> DataFrame:
                                names=False).select("row_id", "research_area")
 
 
+def directory_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose name and committee member still disagree, numbered for the reviewer.
+
+    Decided rows leave the queue, so a rerun after new decisions goes on where
+    the review stopped.  The queue is written as a table.
+    """
+    decided = _decisions(spark, data_dir)
+    settled = current_decisions(decided, ["row_id"]).where(
+        F.col("corrected_name").isNotNull()).select("row_id")
+    rows = D.correct_directory(_staff(spark, data_dir), decided, names=False)
+    queue = global_position(mismatched(rows, "name", "committee_member").join(settled, "row_id", "left_anti"), "row_id")
+    path = run_dir(spark, "directory_review_queue")
+    queue.withColumn("remaining", F.col("total") - F.col("position")).select(
+        "row_id", "position", "total", "remaining", "name", "committee_member", "url", "research_area",
+        "research_url").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def directory_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected directory, written as a new snapshot."""
     fixed = D.correct_directory(_staff(spark, data_dir), _decisions(spark, data_dir))
@@ -232,6 +250,60 @@ def directory_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the whole job ----------------------------------------------------------
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """The newest successful fetch of each URL; of fetches at the same time the highest ``page_id``."""
+    return pick_row(pages.where("http_status = 200"), "url", F.struct("fetched_at", "page_id")).select(*pages.columns)
+
+
+def latest_fetch_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas, people and committee members of the newest successful fetch of each page."""
+    pages = cut_lineage(latest_fetches(_pages(spark, data_dir)))
+    areas = cut_lineage(_areas(pages))
+    found = [("area", areas.withColumnRenamed("research_area_url", "research_url")), ("person", _area_people(pages, areas)),
+             ("member", D.roster_members(_sections(pages)))]
+    columns = ["page_id", "position", "name", "description", "url", "research_area", "research_url",
+               "research_description", "committee_title", "committee_member"]
+    types = {"page_id": "long", "position": "long"}
+    rows = [df.select(F.lit(record).alias("record"), *[
+        (F.col(c) if c in df.columns else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in columns])
+        for record, df in found]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def scraped_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People, research areas and committees joined from the newest fetch of each page, saved as a table.
+
+    Every record of a page counts, repeated ones too; older and failed fetches do not.
+    """
+    pages = cut_lineage(latest_fetches(_pages(spark, data_dir)))
+    people = cut_lineage(_area_people(pages, _areas(pages)).select(
+        "name", "description", "url", "research_area", "research_url", "research_description"))
+    roster = cut_lineage(D.roster_members(_sections(pages)).select("committee_title", "committee_member"))
+    path = run_dir(spark, "scraped_directory")
+    D.join_people(people, D.match_roster(people, roster)).select(
+        "name", "description", "url", "research_area", "research_url", "research_description", "committee_member",
+        F.col("score").cast("long").alias("score"), "committee_title").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def published_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each group weighs in the person projection, missing affiliations being a group of their own.
+
+    That group is called 'nan', as in the graph published first.  Its node and
+    edge tables are written.  A group of n people adds n * (n - 1) / 2 to the
+    projection's total weight, so no pair is built.
+    """
+    staff = _staff(spark, data_dir)
+    staff = staff.withColumns({c: F.coalesce(c, F.lit("nan")) for c in D.GROUP_COLUMNS})
+    path = run_dir(spark, "published_graph")
+    D.assemble_graph(D.person_nodes(staff), D.group_nodes(staff)).write.parquet(f"{path}/nodes")
+    D.affiliation_links(staff).write.parquet(f"{path}/edges")
+    sizes = spark.read.parquet(f"{path}/edges").groupBy(F.col("target").alias("group")).agg(F.count(F.lit(1)).alias("members"))
+    weighed = sizes.withColumn("pair_weight", F.expr("members * (members - 1) div 2"))
+    total = weighed.agg(F.sum("pair_weight")).first()[0] or None
+    return weighed.withColumn("share", F.col("pair_weight") / F.lit(total).cast("double"))
+
+
 def _build_directory(pages: DataFrame, threshold: int = 90) -> DataFrame:
     """The staff directory from crawled pages: people of each research area,
     committee rosters linked to them by fuzzy name matching, and one row per

@@ -119,6 +119,30 @@ def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reviewed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's non-blank cells of the features the reviewer kept, with their types, written as a table.
+
+    Which record columns are read follows from the decisions, and the records
+    are scanned once.
+    """
+    decided = P.apply_feature_decisions(P.compare_profiles(_profiles(spark, data_dir)), _decisions(spark, data_dir))
+    kept = P.first_mapping(decided.where("keep_feature and column_name is not null"),
+                           read_table(spark, data_dir, "column_mapping"))
+    records = _records(spark, data_dir)
+    # At most a few features for each column of the catalogue.
+    features = [r for r in kept.select("column_name", "feature_type", "record_column").distinct().collect()
+                if r["record_column"] in CATALOGUE_COLUMNS]
+    cells = F.array(*[F.struct(F.lit(r["column_name"]).alias("feature"),
+                               F.lit(r["feature_type"]).cast("string").alias("feature_type"),
+                               F.col(r["record_column"]).alias("value")) for r in features])
+    if not features:
+        cells = F.array().cast("array<struct<feature:string,feature_type:string,value:string>>")
+    path = run_dir(spark, "reviewed_catalogue")
+    (records.select("record_id", "classification", F.inline(cells))
+     .where("value is not null and value not in ('', ' ')").write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def feature_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per disputed column and corpus: value counts and non-null count."""
     queue = P.disputed(P.compare_profiles(_profiles(spark, data_dir)))

@@ -80,3 +80,23 @@ RECONCILED_FEATURES = f"""SELECT column_name, tw_unique_values, tw_category, ser
 FROM (SELECT *, (tw_category IS NULL OR serials_category IS NULL
                  OR tw_category <> serials_category) AS disputed
       FROM ({FEATURE_DECISIONS_APPLIED}))"""
+
+# Non-blank cells of the features that the newest decisions keep; the record columns are unpivoted first.
+REVIEWED_CELLS = f"""WITH newest AS (
+  SELECT * FROM feature_decisions QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY seq DESC) = 1),
+kept AS (
+  SELECT DISTINCT t.column_name AS feature,
+         CASE d.side_answer WHEN 'tw' THEN t.category WHEN 'serials' THEN s.category
+              WHEN '' THEN CASE d.menu_answer WHEN '1' THEN 'well suited for categorical'
+                                              WHEN '2' THEN 'could be categorical'
+                                              WHEN '3' THEN 'too many for categorical' END END AS feature_type
+  FROM column_profiles t JOIN column_profiles s ON t.column_name = s.column_name AND t.corpus = 'tw' AND s.corpus = 'serials'
+  JOIN newest d ON d.column_name = t.column_name AND d.keep_answer = 'y'
+  WHERE t.unique_values IS NOT NULL AND s.unique_values IS NOT NULL),
+mapped AS (SELECT cleaned_column_name AS feature, arg_min(column_name, row_id) AS record_column
+           FROM column_mapping GROUP BY cleaned_column_name),
+cells AS (UNPIVOT (SELECT record_id, classification, {', '.join(CATALOGUE_COLUMNS)} FROM serial_records)
+          ON {', '.join(CATALOGUE_COLUMNS)} INTO NAME record_column VALUE value)
+SELECT record_id, classification, feature, feature_type, value
+FROM kept JOIN mapped USING (feature) JOIN cells USING (record_column)
+WHERE value NOT IN ('', ' ')"""

@@ -8,13 +8,15 @@ under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
+from tessera.functions.language import with_written_language
 from tessera.operators import frames as FR
 from tessera.operators import language as L
-from tessera.session import cut_lineage, run_dir
+from tessera.session import cut_lineage, run_dir, work_dir
+from tessera.sources.snapshots import publish, record_once, source_tag
 from tessera.tables import read_table
 
 TERMS = ["Digital Humanities"]
@@ -286,23 +288,35 @@ def review_queue_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("full_name", "hits", "first_row_id", "position"))
 
 
-def review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queued repository the distinct evidence a reviewer needs."""
-    hits = _repos(spark, data_dir)
+def _evidence(hits: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
+    """Per queued entity its place, a suggestion and the distinct values of ``cols`` (name -> hit column)."""
     # The queue and the queued entities' hits each feed several aggregates;
     # materialising them once keeps the hits from being re-read per aggregate.
-    queue = cut_lineage(_queue(hits, "full_name"))
-    cols = {"urls": "html_url", "descriptions": "description",
-            "natural_languages": "natural_language", "detected_languages": "detected_language",
-            "queries": "search_query", "terms": "search_term", "sources": "search_term_source"}
-    queued_hits = cut_lineage(hits.join(queue.select("full_name"), "full_name", "left_semi"))
-    seen = L.first_appearances(queued_hits, "full_name", list(cols.values()))
-    sugg = L.suggestions(queued_hits, "full_name")
-    return (queue.join(sugg, "full_name").join(seen, "full_name")
-            .select("full_name", "position", "total", "suggestion",
+    queue = cut_lineage(_queue(hits, key))
+    queued_hits = cut_lineage(hits.join(queue.select(key), key, "left_semi"))
+    seen = L.first_appearances(queued_hits, key, list(cols.values()))
+    sugg = L.suggestions(queued_hits, key)
+    return (queue.join(sugg, key).join(seen, key)
+            .select(key, "position", "total", "suggestion",
                     *[F.col(src).alias(name) for name, src in cols.items()]))
 
 
+def review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queued repository the distinct evidence a reviewer needs."""
+    return _evidence(_repos(spark, data_dir), "full_name", {
+        "urls": "html_url", "descriptions": "description",
+        "natural_languages": "natural_language", "detected_languages": "detected_language",
+        "queries": "search_query", "terms": "search_term", "sources": "search_term_source"})
+
+
+def user_review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queued user or organisation the distinct evidence a reviewer needs."""
+    return _evidence(_users(spark, data_dir), "login", {
+        "urls": "html_url", "types": "type", "bios": "bio", "locations": "location",
+        "natural_languages": "natural_language", "detected_languages": "detected_language",
+        "queries": "search_query", "terms": "search_term", "sources": "search_term_source"})
+
+
 def resume_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved unsettled hits whose repository is still pending in the new hits."""
     new = L.sentinel_to_null(_repos(spark, data_dir))
@@ -339,6 +353,77 @@ def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "typed_language", "decided_at")
 
 
+def _open_entities(hits: DataFrame, key: str, kind: str) -> DataFrame:
+    """Per entity whether it needs a language, and whether its hits suggest one."""
+    hits = L.sentinel_to_null(hits)
+    return hits.groupBy(F.col(key).alias("entity")).agg(
+        F.bool_or(F.col("finalized_language").isNull()).alias("unsettled"),
+        F.bool_or(F.coalesce("detected_language", "natural_language").isNotNull()).alias("suggested"),
+    ).withColumn("entity_kind", F.lit(kind))
+
+
+def answer_history(answers: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The review's state after each day of ``answers``, and the entities still open at the end.
+
+    An entity's answer with the highest ``seq`` so far counts.  Days are
+    compared through what changed on them: each entity's few answered days are
+    walked in order, and the changes of all entities are added up.
+    """
+    keys = ["entity_kind", "entity"]
+    daily = answers.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.max(F.struct("seq", "accept_answer", "typed_language")).alias("answer"))
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    typed = F.coalesce(F.col("answer.accept_answer") == "n", F.lit(False))
+    states = (daily.withColumn("answer", F.max("answer").over(so_far)).join(entities, keys, "left")
+              .withColumn("open", F.when(typed, F.col("answer.typed_language").isNull()).otherwise(~F.col("suggested"))))
+    before = F.coalesce(F.lag("open").over(so_far), F.col("unsettled"))
+    changes = states.withColumns({
+        "first": (F.row_number().over(so_far) == 1) & F.col("open").isNotNull(),
+        "opened": F.coalesce(F.col("open").cast("int") - before.cast("int"), F.lit(0))})
+    days = changes.groupBy("entity_kind", "day").agg(
+        F.sum("answers").alias("answers"), F.count_if("first").alias("decided"), F.sum("opened").alias("opened"))
+    start = entities.groupBy("entity_kind").agg(F.count_if("unsettled").alias("start"))
+    until = Window.partitionBy("entity_kind").orderBy("day")
+    history = days.join(start, "entity_kind", "left").select(
+        "entity_kind", "day", "answers", F.sum("decided").over(until).alias("decided"),
+        (F.coalesce("start", F.lit(0)) + F.sum("opened").over(until)).alias("remaining"))
+    last = states.groupBy(*keys).agg(F.max_by("open", "day").alias("open"))
+    still_open = (entities.join(last, keys, "left").where(F.coalesce("open", "unsettled"))
+                  .select(*keys, F.col("open").isNotNull().alias("answered")))
+    return history, still_open
+
+
+def record_language_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the reviewers' answers, republish the queue, and report what remained after each day.
+
+    The log takes every answer once, so recording a day again changes nothing.
+    ``published`` finds the newest queue under its fixed name.
+    """
+    tag = source_tag(data_dir.rstrip("/"))
+    answers = (_decisions(spark, data_dir).where("stage = 'queue' and entity_kind in ('repo', 'user')")
+               .select("seq", "entity_kind", "entity", T.none_to_null("accept_answer").alias("accept_answer"),
+                       T.none_to_null("typed_language").alias("typed_language"), F.to_date("decided_at").alias("day")))
+    log = record_once(answers, work_dir(spark, "tessera-saved", "language_answers", tag), ["seq"])
+    entities = cut_lineage(_open_entities(_repos(spark, data_dir), "full_name", "repo")
+                           .unionByName(_open_entities(_users(spark, data_dir), "login", "user")))
+    history, still_open = answer_history(log, entities)
+    publish(spark, work_dir(spark, "tessera-saved", "language_queue", tag), still_open.write.parquet)
+    return history
+
+
+def settled_language_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled languages beside the language that each hit's text is written in."""
+    texts = [hits.select(F.lit(kind).alias("entity_kind"), "row_id", "finalized_language", F.col(text).alias("text"))
+             for kind, hits, text in (("repo", _repos(spark, data_dir), "description"),
+                                      ("user", _users(spark, data_dir), "bio"))]
+    settled = texts[0].unionByName(texts[1]).where("finalized_language <> 'None'").where(F.rlike("text", F.lit(r"\p{L}")))
+    main = F.lower(F.substring_index("finalized_language", "-", 1))
+    return with_written_language(settled, "text").select(
+        "entity_kind", "row_id", "finalized_language", "written_language",
+        (main == F.col("written_language")).alias("agrees"))
+
+
 def _language_queue(spark, data_dir, hits, key, kind) -> DataFrame:
     hits = L.sentinel_to_null(hits)
     current = L.apply_queue_decisions(hits, _decisions(spark, data_dir), key, kind=kind,
@@ -360,16 +445,21 @@ def user_language_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _language_queue(spark, data_dir, _users(spark, data_dir), "login", "user")
 
 
-def _language_apply(spark, data_dir, hits, key, kind) -> DataFrame:
+def _reviewed_hits(spark, data_dir, hits, key, kind) -> DataFrame:
+    """Hits with all decisions applied and conflicts settled, written with the conflicts that are left."""
     decisions = _decisions(spark, data_dir)
     hits = L.sentinel_to_null(hits)
     reviewed = L.apply_queue_decisions(hits, decisions, key, kind=kind, marker=None)
     settled = L.settle_conflicts(reviewed, decisions, key, kind)
     out_dir = run_dir(spark, f"{kind}_language_apply")
     settled.write.mode("overwrite").parquet(f"{out_dir}/hits")
-    published = spark.read.parquet(f"{out_dir}/hits")
-    L.conflicts(published, key).write.mode("overwrite").parquet(f"{out_dir}/conflicts")
-    return published.select("row_id", key, "keep_resource", "finalized_language")
+    reviewed = spark.read.parquet(f"{out_dir}/hits")
+    L.conflicts(reviewed, key).write.mode("overwrite").parquet(f"{out_dir}/conflicts")
+    return reviewed
+
+
+def _language_apply(spark, data_dir, hits, key, kind) -> DataFrame:
+    return _reviewed_hits(spark, data_dir, hits, key, kind).select("row_id", key, "keep_resource", "finalized_language")
 
 
 def repo_language_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +472,16 @@ def user_language_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return _language_apply(spark, data_dir, _users(spark, data_dir), "login", "user")
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repositories and users remain in each language and source once all decisions are applied."""
+    kinds = [("repo", "full_name", _repos(spark, data_dir)), ("user", "login", _users(spark, data_dir))]
+    counts = [_reviewed_hits(spark, data_dir, hits, key, kind).where(F.coalesce("keep_resource", F.lit(True)))
+              .groupBy("search_term_source", T.none_to_null("finalized_language").alias("language"))
+              .agg(F.count_distinct(key).alias("entities"), F.count(F.lit(1)).alias("hits"))
+              .select(F.lit(kind).alias("entity_kind"), "*") for kind, key, hits in kinds]
+    return counts[0].unionByName(counts[1])
+
+
 # --- whole jobs -------------------------------------------------------------
 
 def clean_search_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -295,14 +295,14 @@ _EVIDENCE_COLUMNS = {"urls": "html_url", "descriptions": "description",
                      "terms": "search_term", "sources": "search_term_source"}
 
 
-def _evidence() -> str:
+def _evidence(columns: dict[str, str]) -> str:
     lists = ",\n".join(
         f"{name} AS (SELECT full_name, list(v ORDER BY o) AS a FROM ("
         f"SELECT full_name, {col} AS v, min(row_id) AS o FROM repo_hits "
         f"GROUP BY full_name, {col}) GROUP BY full_name)"
-        for name, col in _EVIDENCE_COLUMNS.items())
-    joins = " ".join(f"JOIN {name} USING (full_name)" for name in _EVIDENCE_COLUMNS)
-    picks = ", ".join(f"{name}.a AS {name}" for name in _EVIDENCE_COLUMNS)
+        for name, col in columns.items())
+    joins = " ".join(f"JOIN {name} USING (full_name)" for name in columns)
+    picks = ", ".join(f"{name}.a AS {name}" for name in columns)
     return f"""WITH q AS {_QUEUE}, s AS {_suggestions('repo_hits')},
 {lists}
 SELECT q.full_name, q.position, q.total, s.suggestion, {picks}
@@ -310,7 +310,44 @@ FROM q JOIN s USING (full_name) {joins}"""
 
 
 # Per queued repository: its place in the queue, a suggestion and its evidence.
-REVIEW_EVIDENCE = _evidence()
+REVIEW_EVIDENCE = _evidence(_EVIDENCE_COLUMNS)
+
+# The same for users.
+USER_REVIEW_EVIDENCE = _evidence({
+    "urls": "html_url", "types": "type", "bios": "bio", "locations": "location",
+    "natural_languages": "natural_language", "detected_languages": "detected_language", "queries": "search_query",
+    "terms": "search_term", "sources": "search_term_source",
+}).replace("repo_hits", "user_hits").replace("full_name", "login")
+
+# What remains in each language once all decisions are applied.
+LANGUAGES_LEFT = " UNION ALL ".join(f"""
+SELECT '{kind}' AS entity_kind, h.search_term_source, nullif(r.finalized_language, 'None') AS language,
+       count(DISTINCT r.{key}) AS entities, count(*) AS hits
+FROM ({reviewed}) r JOIN {table} h USING (row_id) WHERE coalesce(r.keep_resource, true) GROUP BY ALL"""
+    for kind, key, table, reviewed in (("repo", "full_name", "repo_hits", REPO_REVIEWED),
+                                       ("user", "login", "user_hits", USER_REVIEWED)))
+
+# The state of the review at the end of every day with answers, worked out for each entity and day.
+ANSWERED_DAYS = """WITH a AS (
+  SELECT entity_kind, entity, seq, nullif(accept_answer, 'None') AS accept, nullif(typed_language, 'None') AS typed,
+         decided_at::DATE AS day
+  FROM language_decisions WHERE stage = 'queue' AND entity_kind IN ('repo', 'user')),
+hits AS (SELECT 'repo' AS entity_kind, full_name AS entity, finalized_language, detected_language, natural_language FROM repo_hits
+         UNION ALL SELECT 'user', login, finalized_language, detected_language, natural_language FROM user_hits),
+entities AS (SELECT entity_kind, entity, bool_or(nullif(finalized_language, 'None') IS NULL) AS unsettled,
+                    bool_or(nullif(detected_language, 'None') IS NOT NULL OR nullif(natural_language, 'None') IS NOT NULL) AS suggested
+             FROM hits GROUP BY ALL),
+days AS (SELECT entity_kind, day, count(*) AS answers FROM a GROUP BY ALL),
+latest AS (SELECT d.entity_kind, d.day, a.entity, max(a.seq) AS seq
+           FROM days d JOIN a ON a.entity_kind = d.entity_kind AND a.day <= d.day GROUP BY ALL),
+answered AS (SELECT l.entity_kind, l.day, count(*) AS decided,
+                    count_if(CASE WHEN a.accept = 'n' THEN a.typed IS NULL ELSE NOT e.suggested END) AS still_open,
+                    count_if(e.unsettled) AS were_open
+             FROM latest l JOIN a USING (entity_kind, entity, seq) JOIN entities e USING (entity_kind, entity) GROUP BY ALL)
+SELECT entity_kind, d.day, answers, coalesce(decided, 0) AS decided,
+       (SELECT count_if(unsettled) FROM entities e WHERE e.entity_kind = d.entity_kind)
+       + coalesce(still_open - were_open, 0) AS remaining
+FROM days d LEFT JOIN answered USING (entity_kind, day)"""
 
 # The review queue ordered by hits per repository, most first, ties by first unsettled row.
 REVIEW_QUEUE_BY_SIZE = f"""WITH q AS {_QUEUE},

@@ -1,9 +1,11 @@
 """Reading catalogue cells as Python literals.
 
 Catalogue exports hold Python-literal text in string cells: lists such as
-``['fre', 'eng']``, tuples, dicts, numbers and ``None``.  Each cell is read
-with ``ast.literal_eval`` inside an Arrow-batched pandas UDF and returned as
+``['fre', 'eng']``, tuples, dicts, numbers and ``None``.  Each cell becomes
 ``struct(kind, json)``: the literal's kind and its value as compact JSON.
+Plain words, whole numbers and ``None`` are told by column expressions; only
+cells that may be other literals are read with ``ast.literal_eval``, in an
+Arrow-batched pandas UDF.
 Text that is not a literal keeps kind 'text' and its JSON string, so no cell
 is lost; typed columns can then be derived with ``from_json``.
 """
@@ -14,6 +16,7 @@ import ast
 import json
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,14 +38,14 @@ def _jsonable(value):
 
 
 def _dumps(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
 
 
 def read_literal(text: str | None) -> tuple[str | None, str | None]:
     """(kind, json) of one cell; anything else stays as text.
 
     That includes literals JSON cannot hold: ellipses, sets, bytes, complex
-    numbers and strings with half a surrogate pair.
+    and infinite numbers and strings with half a surrogate pair.
     """
     if text is None:
         return None, None
@@ -60,3 +63,20 @@ def literal_udf(cells: pd.Series) -> pd.DataFrame:
     """``struct(kind, json)`` of each cell (Arrow-batched)."""
     parsed = [read_literal(c) for c in cells]
     return pd.DataFrame(parsed, columns=["kind", "json"])
+
+
+def literal_cell(cell: str) -> Column:
+    """``struct(kind, json)`` of a text column's cells, null for null."""
+    value = F.col(cell)
+    # Words do not start a literal, but for the three constants and the prefixes of strings.
+    word = F.rlike(value, F.lit(r"^\p{L}")) & ~F.rlike(value, F.lit(r"""^(?:None|True|False|[A-Za-z]{1,2}['"])"""))
+    # Control characters are left to the JSON writer.
+    text = (word | value.isin("", " ")) & ~F.rlike(value, F.lit(r"[\x00-\x1F]"))
+    quoted = F.concat(F.lit('"'), F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
+    number = F.rlike(value, F.lit(r"^[1-9][0-9]{0,17}\z"))
+    read = literal_udf(F.when(~(text | number | (value == "None")), value))
+
+    def found(kind: str, written: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), written.alias("json"))
+    return (F.when(text, found("text", quoted)).when(number, found("int", value))
+            .when(value == "None", found("none", F.lit("null"))).otherwise(read))

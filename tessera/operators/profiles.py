@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.literal import literal_udf
+from tessera.functions.literal import literal_cell
 from tessera.functions.text import CATEGORIES, blank_to_null, choice_to_category, differs, is_blank
 from tessera.operators.frames import current_decisions, ensure_columns, prefix_columns
 from tessera.session import ship_package
@@ -121,7 +121,7 @@ def typed_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null catalogue cell read as a literal: (kind, json)."""
     ship_package(records.sparkSession)
     cells = melt_cells(records, columns).where(F.col("value").isNotNull())
-    return cells.withColumn("lit", literal_udf("value")).select(
+    return cells.withColumn("lit", literal_cell("value")).select(
         "record_id", "classification", "column_name", F.col("lit.kind").alias("kind"),
         F.col("lit.json").alias("json"))
 

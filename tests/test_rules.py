@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.functions.literal import read_literal
+from tessera.functions.literal import literal_cell, read_literal
 from tessera.operators import language as L
 from tessera.operators.directory import roster_members
 from tessera.operators.frames import first_non_null, global_position, mismatched
@@ -106,6 +106,14 @@ def test_python_literal_cells():
         assert read_literal(text) == ("text", '"' + text + '"')
 
 
+def test_cells_typed_by_columns_equal_python(spark):
+    cells = ["12", "0", "007", "-5", "9" * 18, "9" * 30, "None", "None ", "Nonetheless", "True", "Truely", "true", "x'y'",
+             "b'x'", "u'é'", "f'x'", 'say "hi" \\ there', "é\tñ", "Zeile\n", "", " ", "  ", " 12", "\n12", "#x\n12", "1e999",
+             "[1e999]", "nan", "set()", "漢字", "'a' 'b'", "(1,)", "12\n", "１２", "1_000", "𝐓rue", None]
+    got = one_column(spark, cells, lambda c: literal_cell("v"))
+    assert [tuple(r) if r else (None, None) for r in got] == [read_literal(c) for c in cells]
+
+
 def test_repair_uses_the_raw_pattern(spark):
     rows = [(1, "o/a", 'q="Humanities"', "Digital Humanities"),
             (2, "o/a", "q=other", "Digital Humanities"),

@@ -28,7 +28,9 @@ def _salted_sides(links: DataFrame, group: str, member: str, chunk: int):
     sized = links.join(sizes, group)
     n_salts = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(chunk))).cast("int")
     left = sized.withColumn("__salt", F.pmod(F.xxhash64(F.col(member)), n_salts).cast("int"))
-    right = sized.withColumn("__salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # Rows of a hot group come out of the join above together, so they are spread before they are copied.
+    right = (sized.repartition(F.col(group), F.col(member))
+             .withColumn("__salt", F.explode(F.sequence(F.lit(0), n_salts - 1))))
     return left.drop("__d"), right.drop("__d")
 
 

@@ -1,18 +1,13 @@
-"""Language detection as a built-in column expression.
+"""Language detection with built-in column expressions.
 
-The detector counts, for each candidate language, how many distinct words of
-the text are among that language's most frequent function words, and picks
-the language with the most hits.  Confidence is that language's share of all
-hits.  Texts with no hit get no language (null) and null confidence.
+Chinese is told by its script.  For the other languages a function word of the
+text counts two if it belongs to one language and one if several share it, and
+each telling pattern found counts two.  The highest sum wins, and its share of
+all sums is the confidence.
 
-Hits are sizes of ``array_intersect`` with a literal vocabulary: no lambdas,
-so the work stays inside whole-stage code generation.
-``with_detected_language`` stages the work as three projections (tokens,
-per-language hit counts, the pick), so each text is tokenised once; it is
-what the jobs use.  ``detect_language`` is the same detector as one column
-expression (ties going to the later code in alphabetical order), for use
-inside other expressions; any ``Column -> struct(language, confidence)``
-function can be passed to the jobs instead.
+The words are counted by ``array_intersect`` with literal vocabularies: no
+lambdas, so the work stays inside whole-stage code generation, and the text is
+split once.
 """
 
 from __future__ import annotations
@@ -36,7 +31,7 @@ FUNCTION_WORDS = {
            "una", "sono", "nel", "nella", "alla", "questo", "anche", "tra", "non", "ed", "lo"],
 }
 
-# Further languages that ``with_written_language`` tells apart, and words that languages share.
+# Function words of further languages, and words that the languages above share.
 MORE_FUNCTION_WORDS = {
     "fr": ["que", "sont", "plus", "ou"], "es": ["la", "en", "un", "de", "e"],
     "pt": ["a", "de", "um", "que", "se"], "it": ["la", "le", "un", "e", "in", "su", "i", "del", "da"],
@@ -61,55 +56,12 @@ def _tokens(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
 
 
-def with_detected_language(df: DataFrame, text_col: str,
-                           language_col: str = "detected_language",
-                           confidence_col: str = "detected_language_confidence",
-                           words: dict[str, list[str]] | None = None) -> DataFrame:
-    """Add the detected language and its confidence for ``text_col``.
+def with_detected_language(df: DataFrame, text_col: str, language_col: str = "detected_language",
+                           confidence_col: str = "detected_language_confidence") -> DataFrame:
+    """Add the language that ``text_col`` is written in, judged from the text alone, and how sure that is.
 
-    Ties between languages go to the one listed first in ``words``.
-    """
-    table = words or FUNCTION_WORDS
-    codes = list(table)
-    out = df.withColumn("__tokens", _tokens(F.col(text_col)))
-    out = out.withColumn("__hits", F.array(*[
-        F.size(F.array_intersect(F.col("__tokens"), F.array(*[F.lit(w) for w in table[c]])))
-        for c in codes]))
-    hits = F.col("__hits")
-    best = F.array_max(hits)
-    total = sum((hits[i] for i in range(1, len(codes))), hits[0])
-    code = F.element_at(F.array(*[F.lit(c) for c in codes]),
-                        F.array_position(hits, best).cast("int"))
-    return (out.withColumns({language_col: F.when(best > 0, code),
-                             confidence_col: F.when(best > 0, best / total)})
-            .drop("__tokens", "__hits"))
-
-
-def detect_language(text_col, words: dict[str, list[str]] | None = None) -> Column:
-    """``struct(language, confidence)`` for a text column."""
-    table = words or FUNCTION_WORDS
-    text = F.col(text_col) if isinstance(text_col, str) else text_col
-    tokens = _tokens(text)
-
-    def hits(ws: list[str]) -> Column:
-        return F.size(F.array_intersect(tokens, F.array(*[F.lit(x) for x in ws])))
-
-    scores = [F.struct(hits(ws).alias("hits"), F.lit(lang).alias("language"))
-              for lang, ws in table.items()]
-    best = F.greatest(*scores)
-    total = sum((s["hits"] for s in scores), F.lit(0))
-    return F.struct(
-        F.when(best["hits"] > 0, best["language"]).alias("language"),
-        F.when(best["hits"] > 0, best["hits"] / total).alias("confidence"))
-
-
-def with_written_language(df: DataFrame, text_col: str, language_col: str = "written_language") -> DataFrame:
-    """Add the language that ``text_col`` is written in, judged from the text alone.
-
-    Chinese is told by its script.  For the others a function word counts two
-    if it belongs to one language and one if several share it, and each
-    telling pattern found counts two.  The highest sum wins, the language
-    listed first among equals.  Null without any evidence.
+    Of languages with equal evidence the one listed first wins.  Both are null
+    without any evidence.
     """
     words = {code: FUNCTION_WORDS.get(code, []) + MORE_FUNCTION_WORDS.get(code, [])
              for code in FUNCTION_WORDS | MORE_FUNCTION_WORDS}
@@ -126,4 +78,6 @@ def with_written_language(df: DataFrame, text_col: str, language_col: str = "wri
     best = F.array_max("__scores")
     code = F.element_at(F.array(*map(F.lit, words)), F.array_position(F.col("__scores"), best).cast("int"))
     chinese = F.regexp_count(text, F.lit(r"\p{IsHan}")) > F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsHan}]]+"))
-    return out.withColumn(language_col, F.when(chinese, "zh").when(best > 0, code)).drop("__tokens", "__scores")
+    total = sum(F.col("__scores")[k] for k in range(len(words)))
+    return out.withColumns({language_col: F.when(chinese, "zh").when(best > 0, code),
+                            confidence_col: F.when(chinese, 1.0).when(best > 0, best / total)}).drop("__tokens", "__scores")

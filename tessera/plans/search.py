@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.functions.language import with_written_language
+from tessera.functions.language import with_detected_language
 from tessera.operators import frames as FR
 from tessera.operators import language as L
 from tessera.session import cut_lineage, run_dir, work_dir
@@ -419,7 +419,7 @@ def settled_language_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                       ("user", _users(spark, data_dir), "bio"))]
     settled = texts[0].unionByName(texts[1]).where("finalized_language <> 'None'").where(F.rlike("text", F.lit(r"\p{L}")))
     main = F.lower(F.substring_index("finalized_language", "-", 1))
-    return with_written_language(settled, "text").select(
+    return with_detected_language(settled, "text", "written_language").select(
         "entity_kind", "row_id", "finalized_language", "written_language",
         (main == F.col("written_language")).alias("agrees"))
 

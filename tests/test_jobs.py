@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.functions.language import with_written_language
+from tessera.functions.language import with_detected_language
 from tessera.operators.graph import projection_centrality
 from tessera.plans import directory, features, search
 from tessera.sources import gexf
@@ -79,12 +79,13 @@ SENTENCES = {
 }
 
 
-def test_written_language_of_labelled_sentences(spark):
+def test_language_of_labelled_sentences(spark):
     rows = [(code, text) for code, texts in SENTENCES.items() for text in texts]
     rows += [(None, "1234 !"), (None, None), (None, "Xqzw")]
-    found = with_written_language(spark.createDataFrame(rows, "code string, text string"), "text").collect()
-    wrong = [r for r in found if r["written_language"] != r["code"] and {r["written_language"], r["code"]} != {"xh", "zu"}]
+    found = with_detected_language(spark.createDataFrame(rows, "code string, text string"), "text").collect()
+    wrong = [r for r in found if r["detected_language"] != r["code"] and {r["detected_language"], r["code"]} != {"xh", "zu"}]
     assert not wrong
+    assert all((r["detected_language_confidence"] is None) == (r["code"] is None) for r in found)
 
 
 def test_log_takes_every_row_once(spark, tmp_path):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents, stored
 from tessera.operators.components import connected_components
+from tessera.operators.graph import pairs_within_groups
 from tessera.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -97,6 +98,16 @@ def histogram(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount(bin_of, minlength=bins), 255).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """256 bits that tell whether an odd number of shingles falls into each of as many bins.
+
+    Every shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as their bits do.
+    """
+    bins = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % 256, minlength=256)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def may_be_similar(a: bytes, b: bytes, total: int, percent: int) -> bool:
     """Whether two histograms allow the similarity; ``total`` is the sum of the sets' sizes."""
     x, y = (np.frombuffer(h, np.uint8).astype(np.int64) for h in (a, b))
@@ -130,6 +141,7 @@ def _describe(counts: np.ndarray, shingle_words: int, percent: int):
                     key=[xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                     centre=[int(1000 * np.log2(1 + counts[slots_of(s)]).mean()) if len(s) else 0 for s in sets],
                     bins=[histogram(s) for s in sets],
+                    parity=[parities(s) for s in sets],
                     prefix=[prefix(s, counts, percent).view(np.int64) for s in sets])
     return run
 
@@ -185,9 +197,9 @@ class ShingleJoin:
                         F.xxhash64(F.lit(1), text).alias("hash1"), text.alias("text"))
             .mapInPandas(_describe(counts, shingle_words, percent),
                          f"id {id_type}, hash0 long, hash1 long, n int, key binary, centre int, bins binary, "
-                         "prefix array<long>"), "shingle-join")
+                         "parity array<long>, prefix array<long>"), "shingle-join")
         # Equal sets are one node, however many documents have them.
-        facts = ["hash0", "hash1", "n", "centre", "bins", "prefix"]
+        facts = ["hash0", "hash1", "n", "centre", "bins", "parity", "prefix"]
         self.sets = stored(
             self.documents.where("n > 0").groupBy("key")
             .agg(F.min("id").alias("first_id"), F.any_value(F.struct(*facts)).alias("facts"))
@@ -234,16 +246,22 @@ class ShingleJoin:
         links = self.links(first)
         groups = connected_components(links)
         # Whoever meets a set of another group is compared with it, too.
-        own = met.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-            "signature", "node", "n", F.coalesce("component", "node").alias("component"))
-        mixed = own.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        own = stored(own.join(mixed.where("low <> high"), "signature").select("signature", "node", "n", "component"),
-                     "shingle-join")
-        other = own.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component")))
-        rest = (own.join(other, "signature")
-                .where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
-                       & self._sized(F.col("n"), F.col("other_n")))
-                .select(F.col("node").alias("src"), F.col("other_node").alias("dst")).distinct())
+        bits = [f"bits{k}" for k in range(4)]
+        nodes = (self.sets.join(groups.withColumnRenamed("id", "node"), "node", "left")
+                 .select("node", F.coalesce("component", "node").alias("component"),
+                         *[F.col("parity")[k].alias(b) for k, b in enumerate(bits)]))
+        grouped = met.select("signature", "node", "n").join(nodes, "node")
+        mixed = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        open_rows = stored(grouped.join(mixed.where("low <> high").select("signature"), "signature"), "shingle-join")
+
+        def may_link(a: DataFrame, b: DataFrame) -> Column:
+            unlike = sum(F.bit_count(a[f"a_{k}"].bitwiseXOR(b[f"b_{k}"])) for k in bits)
+            return ((a["a_node"] < b["b_node"]) & (a["a_component"] != b["b_component"])
+                    & self._sized(a["a_n"], b["b_n"])
+                    & (unlike * (100 + self.percent) <= (a["a_n"] + b["b_n"]) * (100 - self.percent)))
+        rest = (pairs_within_groups(open_rows, "signature", "node", chunk=1024, extra=["n", "component", *bits],
+                                    condition=may_link)
+                .select(F.col("a_node").alias("src"), F.col("b_node").alias("dst")).distinct())
         return connected_components(links.unionByName(self.links(rest)))
 
 

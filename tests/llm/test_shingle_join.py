@@ -93,6 +93,8 @@ def test_similar_sets_share_a_signature():
                     signs.append(set(p[rare].tolist()) | set(
                         shingle_join.pair_signatures(p[~rare], len(s), percent).tolist()))
                 assert len(a) == len(b) == n or signs[0] & signs[1], (percent, n, rare_share)
+            unlike = np.bitwise_count((shingle_join.parities(a) ^ shingle_join.parities(b)).view(np.uint64)).sum()
+            assert unlike <= len(np.setxor1d(a, b))
             assert shingle_join.may_be_similar(
                 shingle_join.histogram(a), shingle_join.histogram(b), len(a) + len(b), percent)
 

@@ -214,10 +214,11 @@ class ShingleJoin:
         tokens = self.sets.select(F.explode("prefix").alias("signature"), *own)
         frequency = tokens.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
         shared = stored(tokens.join(frequency, "signature"), "shingle-join")
-        pairs = (shared.where(F.col("sets") >= COMMON).groupBy(*own).agg(F.collect_list("signature").alias("common"))
-                 .mapInPandas(_sign_pairs(self.percent), "node long, n int, centre int, signatures array<long>")
-                 .select(F.explode("signatures").alias("signature"), *own))
-        return stored(shared.where(F.col("sets") < COMMON).select("signature", *own).unionByName(pairs), "shingle-join")
+        pairs = stored(
+            shared.where(F.col("sets") >= COMMON).groupBy(*own).agg(F.collect_list("signature").alias("common"))
+            .mapInPandas(_sign_pairs(self.percent), "node long, n int, centre int, signatures array<long>")
+            .select(F.explode("signatures").alias("signature"), *own), "shingle-join")
+        return shared.where(F.col("sets") < COMMON).select("signature", *own).unionByName(pairs)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (src, dst) of nodes that are similar enough."""

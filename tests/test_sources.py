@@ -103,7 +103,7 @@ def test_gexf_parts_concatenate_into_one_document(spark):
     assert sorted(e[1:] for e in got_edges) == [("ann", "Data & Society", "2"), ("ann", "bo", "1"),
                                                 ("bo", "Data & Society", "1")]
     desc = root.find(".//g:node[@id='ann']/g:attvalues/g:attvalue[@for='1']", ns)
-    assert desc.get("value") == "Prof <emeritus>\r\n\tAB"
+    assert desc.get("value") == "Prof <emeritus>\r\n\tA\uFFFDB"
 
 
 def test_deeply_nested_pages_are_read():

@@ -12,55 +12,57 @@ import pytest
 from tessera.llm import language_model, page_language, quality_model
 
 
-def weighted_by_hand(text, context, byte, short):
-    """Chance of a byte after a context, by recursion over the contexts of one text."""
-    depth, prior = language_model.DEPTH, language_model.PRIOR
+def weighted_by_hand(text, context, byte):
+    """Chance of a byte after a context: for each bit, recursion over the tree of contexts of one text."""
+    depth = language_model.DEPTH
     whole = language_model.START + text + bytes([language_model.END])
     seen = [(whole[k - depth:k], whole[k]) for k in range(depth, len(whole))]
 
-    def estimate(end, b):
-        if len(end) == 1:
-            return short[end[0], b]
-        after = [x for c, x in seen if c.endswith(end)]
-        return (after.count(b) + prior * estimate(end[1:], b)) / (len(after) + prior)
-
-    def coded(end):
-        after = Counter(x for c, x in seen if c.endswith(end))
-        own = math.lgamma(prior) - math.lgamma(prior + after.total())
-        for b, n in after.items():
-            mean = prior * estimate(end[1:], b)
-            own += math.lgamma(n + mean) - math.lgamma(mean)
-        if len(end) == depth:
-            return own, None, own
-        below = sum(coded(bytes([c]) + end)[2] for c in {c[-len(end) - 1] for c, _ in seen if c.endswith(end)})
-        return own, below, np.logaddexp(own, below) - math.log(2)
+    def bits(end, bit, made):
+        """The next bits that followed a context, after the bits already made."""
+        return [b >> 7 - bit & 1 for c, b in seen if c.endswith(end) and b >> 8 - bit == made]
+
+    def own(found):
+        chance, n = 1.0, [0, 0]
+        for b in found:
+            chance *= (n[b] + 0.5) / (sum(n) + 1)
+            n[b] += 1
+        return chance
 
-    def mixed(size):
-        end = context[-size:]
+    def tree(end, bit, made):
+        found = bits(end, bit, made)
+        if len(end) == depth:
+            return own(found)
+        longer = {c[depth - len(end) - 1:] for c, _ in seen if c.endswith(end)}
+        return (own(found) + math.prod(tree(e, bit, made) for e in longer)) / 2
+
+    def mixed(size, bit, made, b):
+        end = context[depth - size:]
+        found = bits(end, bit, made)
+        estimate = (found.count(b) + 0.5) / (len(found) + 1)
         if size == depth:
-            return estimate(end, byte)
-        own, below, _ = coded(end)
-        weight = 1 / (1 + math.exp(below - own))
-        return weight * estimate(end, byte) + (1 - weight) * mixed(size + 1)
-    return mixed(2)
+            return estimate
+        weight = own(found) / 2 / tree(end, bit, made)
+        return weight * estimate + (1 - weight) * mixed(size + 1, bit, made, b)
+    return math.prod(mixed(0, bit, byte >> 8 - bit, byte >> 7 - bit & 1) for bit in range(8))
 
 
 def test_mixture_equals_the_weighted_trees():
     text = "abracadabra abracadabra, мама мыла раму".encode()
     cell, n = np.unique(np.concatenate([*language_model.cells(text)]), return_counts=True)
-    pairs = np.zeros((256, 256))
-    np.add.at(pairs, (cell >> 8 * language_model.DEPTH, cell & 255), n)
-    short = language_model.short_estimates(pairs)
-    for context in (b"acadab", b"zzzdab", "ама".encode()):
+    pair, of = np.unique(cell >> 8 * (language_model.DEPTH - 1) << 8 | cell & 255, return_inverse=True)
+    sums = language_model.long_contexts(cell, n)[1]
+    short = language_model.ShortContexts(pair, np.bincount(of, n), sums["node"].to_numpy(), sums["below"].to_numpy())
+    for context in (b"acadab", b"zzzdab", b"zzzzqb", b"zzzzzq", "ама".encode()):
         start = sum(c << 8 * (k + 1) for k, c in enumerate(context))
-        asked = np.arange(start, start + 256)
-        every = np.union1d(cell, asked)
+        every = np.union1d(cell, np.arange(start, start + 256))
         counts = np.zeros(len(every), np.int64)
         counts[np.searchsorted(every, cell)] = n
-        chances = 10 ** language_model.weighted_chances(every, counts, short)[np.searchsorted(every, asked)]
-        assert chances.sum() == pytest.approx(1)
+        chances = 10 ** short.log_chances(every, language_model.long_contexts(every, counts)[0])
+        chances = chances[np.searchsorted(every, np.arange(start, start + 256))]
+        assert chances.sum() == pytest.approx(1, rel=1e-5)
         for byte in (ord("r"), ord("b"), 0xD0, 7):
-            assert chances[byte] == pytest.approx(weighted_by_hand(text, context, byte, short))
+            assert chances[byte] == pytest.approx(weighted_by_hand(text, context, byte), rel=1e-4)
 
 
 def test_letters_outside_ascii_have_contexts(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.functions.fuzzy import score_names_udf
+from tessera.functions.fuzzy import score_names_udf, tokens_udf
 from tessera.operators import directory as D
 from tessera.operators.frames import current_decisions, global_position, mismatched, pick_row
 from tessera.operators.graph import two_colouring, weighted_projection
@@ -248,6 +248,55 @@ def directory_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def corrected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person-group links that the reviewers' corrections kept, added or removed.
+
+    Areas that a reviewer added, separated by commas, are groups of their own.
+    The corrected graph's node and edge tables are written.
+    """
+    staff, decided = _staff(spark, data_dir), _decisions(spark, data_dir)
+    rows = D.correct_directory(staff, decided, areas=False).select(*staff.columns)
+    added = (current_decisions(decided, ["row_id"]).select("row_id", F.explode(F.split("additional_areas", ",", -1)).alias("area"))
+             .select("row_id", T.py_strip("area").alias("area")).where("area <> ''"))
+    more = rows.join(added, "row_id").withColumns({
+        "research_area": F.col("area"), "research_url": F.lit(None).cast("string"),
+        "research_description": F.lit(None).cast("string"), "committee_title": F.lit(None).cast("string")}).drop("area")
+    corrected = cut_lineage(rows.unionByName(more))
+    path = run_dir(spark, "corrected_graph")
+    D.assemble_graph(D.person_nodes(corrected), D.group_nodes(corrected)).write.parquet(f"{path}/nodes")
+    D.affiliation_links(corrected).write.parquet(f"{path}/edges")
+    before = D.affiliation_links(staff).withColumn("before", F.lit(True))
+    after = spark.read.parquet(f"{path}/edges").withColumn("after", F.lit(True))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("kept")
+    return before.join(after, ["source", "target"], "full").select(
+        F.col("source").alias("person"), F.col("target").alias("group"), change.alias("change"))
+
+
+def committee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a committee member with the one staff profile behind it.
+
+    The profile has the name most like the member's, scoring above 90.  Where
+    several profiles tie, or none is near, ``url`` is null and the member goes
+    into the review table that is written.
+    """
+    staff = _staff(spark, data_dir)
+    profiles = staff.where("url is not null").select("name", "url").distinct()
+    # A text without letters or digits is like nothing, not even itself.
+    matches = fuzzy_matches(profiles, "name", staff, "committee_member", 90).where(F.size(tokens_udf("committee_member")) > 0)
+    best = (matches.join(profiles, "name").groupBy("committee_member", "url").agg(F.max("score").alias("score"))
+            .groupBy("committee_member", "score").agg(F.count(F.lit(1)).alias("candidates"), F.min("url").alias("url"))
+            .groupBy("committee_member").agg(F.max(F.struct("score", "candidates", "url")).alias("best")))
+    members = staff.where("committee_member is not null").select("committee_member").distinct()
+    path = run_dir(spark, "committee_profiles")
+    members.join(best, "committee_member", "left").select(
+        "committee_member", F.when(F.col("best.candidates") == 1, F.col("best.url")).alias("url"),
+        F.col("best.score").cast("long").alias("score"),
+        F.coalesce("best.candidates", F.lit(0)).cast("long").alias("candidates")).write.parquet(f"{path}/members")
+    settled = spark.read.parquet(f"{path}/members")
+    settled.where("candidates <> 1").write.parquet(f"{path}/review")
+    return settled
+
+
 # --- the whole job ----------------------------------------------------------
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

@@ -182,3 +182,16 @@ SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS position, count(*) OVE
             WHEN research_area IS NULL THEN additional_areas
             ELSE research_area || ', ' || additional_areas END AS research_area, research_url
 FROM open"""
+
+# Person-group links before and after the reviewers' corrections.
+LINK_CHANGES = rf"""WITH fixed AS (
+  SELECT s.*, d.additional_areas, CASE WHEN coalesce(s.name <> s.committee_member, true)
+         THEN coalesce(d.corrected_name, s.name) ELSE s.name END AS person
+  FROM staff_directory s LEFT JOIN {_LATEST_DECISION} d USING (row_id)),
+was AS (SELECT name AS person, research_area AS "group" FROM staff_directory UNION SELECT name, committee_title FROM staff_directory),
+areas AS (SELECT person, regexp_replace(unnest(string_split(additional_areas, ',')), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS area FROM fixed),
+now AS (SELECT person, research_area AS "group" FROM fixed UNION SELECT person, committee_title FROM fixed
+        UNION SELECT person, area FROM areas WHERE area <> '')
+SELECT person, "group", CASE WHEN bool_and(now) THEN 'added' WHEN bool_or(now) THEN 'kept' ELSE 'removed' END AS change
+FROM (SELECT *, false AS now FROM was UNION ALL SELECT *, true FROM now)
+WHERE person IS NOT NULL AND "group" IS NOT NULL GROUP BY ALL"""

@@ -170,3 +170,26 @@ def feature_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
                                "value_counts": F.lit(None).cast("map<string,bigint>")})
     return out.select("column_name", "record_column", "tw_category", "serials_category",
                       "classification", "non_null", "value_counts")
+
+
+def corpus_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each catalogue column tells the two corpora apart.
+
+    ``same_tw`` and ``same_serials`` are the chances that two records of one
+    corpus have equal cells, ``cross`` that one record of each has.  ``overlap``
+    is 0 where the corpora share no value and about 1 where they use values
+    alike.  Blank cells are left out.  Chances come from value counts, so no
+    pair of records is built.
+    """
+    counts = P.value_counts(_records(spark, data_dir), CATALOGUE_COLUMNS)
+    tw, serials = (F.sum(F.when(F.col("classification") == c, F.col("count").cast("double")).otherwise(F.lit(0.0)))
+                   for c in (P.CORPORA["tw"], P.CORPORA["serials"]))
+    values = counts.groupBy("column_name", "value").agg(tw.alias("a"), serials.alias("b"))
+    sums = values.groupBy("column_name").agg(
+        F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), F.sum(F.expr("a * (a - 1)")).alias("aa"),
+        F.sum(F.expr("b * (b - 1)")).alias("bb"), F.sum(F.expr("a * b")).alias("ab"))
+    columns = spark.range(1).select(F.explode(F.array(*map(F.lit, CATALOGUE_COLUMNS))).alias("column_name"))
+    chances = columns.join(sums, "column_name", "left").select(
+        "column_name", F.expr("aa / nullif(n_a * (n_a - 1), 0)").alias("same_tw"),
+        F.expr("bb / nullif(n_b * (n_b - 1), 0)").alias("same_serials"), F.expr("ab / nullif(n_a * n_b, 0)").alias("cross"))
+    return chances.withColumn("overlap", F.expr("2 * cross / nullif(same_tw + same_serials, 0)"))

@@ -100,3 +100,14 @@ cells AS (UNPIVOT (SELECT record_id, classification, {', '.join(CATALOGUE_COLUMN
 SELECT record_id, classification, feature, feature_type, value
 FROM kept JOIN mapped USING (feature) JOIN cells USING (record_column)
 WHERE value NOT IN ('', ' ')"""
+
+# Chances that records drawn from one corpus or from both have equal cells.
+COLUMN_OVERLAPS = """WITH cells AS (
+  UNPIVOT (SELECT * EXCLUDE (record_id) FROM serial_records) ON COLUMNS(* EXCLUDE (classification)) INTO NAME column_name VALUE v),
+counts AS (SELECT column_name, v, count(*) FILTER (classification = 'third_world_serials')::DOUBLE AS a,
+                  count(*) FILTER (classification = 'sampled_serials')::DOUBLE AS b
+           FROM cells WHERE v NOT IN ('', ' ') GROUP BY ALL),
+chances AS (SELECT column_name, sum(a * (a - 1)) / nullif(sum(a) * (sum(a) - 1), 0) AS same_tw,
+                   sum(b * (b - 1)) / nullif(sum(b) * (sum(b) - 1), 0) AS same_serials,
+                   sum(a * b) / nullif(sum(a) * sum(b), 0) AS "cross" FROM counts GROUP BY column_name)
+SELECT *, 2 * "cross" / nullif(same_tw + same_serials, 0) AS overlap FROM chances"""

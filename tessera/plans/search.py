@@ -482,6 +482,49 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
+def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search term brings: repositories found, new, found by no other term, dropped in review, or gone.
+
+    All counts are of distinct repositories, so repeated hits change nothing.
+    """
+    terms = ["search_term_source", "search_term"]
+    now = _repos(spark, data_dir).select(*terms, "full_name").distinct()
+    then = read_table(spark, data_dir, "repo_hits_prior").select(*terms, "full_name").distinct()
+    finders = now.groupBy("full_name").agg(F.count(F.lit(1)).alias("finders"))
+    known = then.select("full_name", F.lit(True).alias("known")).distinct()
+    answers = _decisions(spark, data_dir).where("entity_kind = 'repo' and stage = 'queue'")
+    dropped = (FR.current_decisions(answers, ["entity"]).where("keep_answer = 'n'")
+               .select(F.col("entity").alias("full_name"), F.lit(True).alias("dropped")))
+    no = F.lit(False)
+    found = (now.join(finders, "full_name").join(known, "full_name", "left").join(dropped, "full_name", "left")
+             .select(*terms, F.lit(True).alias("found"), F.col("known").isNull().alias("fresh"),
+                     (F.col("finders") == 1).alias("only_here"), F.coalesce("dropped", no).alias("dropped"), no.alias("gone")))
+    gone = then.join(finders, "full_name", "left_anti").select(
+        *terms, *[no.alias(c) for c in ("found", "fresh", "only_here", "dropped")], F.lit(True).alias("gone"))
+    rest = then.select(*terms).distinct().select(*terms, *[no.alias(c) for c in found.columns[2:]])
+    return (found.unionByName(gone).unionByName(rest).groupBy(*terms)
+            .agg(*[F.count_if(c).alias(c) for c in found.columns[2:]]))
+
+
+def suggestion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reviewers answered each suggested language, as a share of the entities it was suggested for.
+
+    An answer is the language typed when the suggestion was refused, else the suggestion.
+    """
+    decisions = _decisions(spark, data_dir).where("stage = 'queue'")
+    outcomes = []
+    for kind, key, hits in (("repo", "full_name", _repos(spark, data_dir)), ("user", "login", _users(spark, data_dir))):
+        newest = FR.current_decisions(decisions.where(F.col("entity_kind") == kind), ["entity"]).select(
+            F.col("entity").alias(key), "accept_answer", "typed_language")
+        outcomes.append(L.suggestions(L.sentinel_to_null(hits), key).join(newest, key).select(
+            F.lit(kind).alias("entity_kind"), "suggestion", T.none_to_null(F.when(
+                F.col("accept_answer") == "n", F.col("typed_language")).otherwise(F.col("suggestion"))).alias("answer")))
+    counts = (outcomes[0].unionByName(outcomes[1]).groupBy("entity_kind", "suggestion", "answer")
+              .agg(F.count(F.lit(1)).alias("entities")))
+    suggested = Window.partitionBy("entity_kind", "suggestion")
+    return counts.withColumn("share", F.col("entities") / F.sum("entities").over(suggested))
+
+
 # --- whole jobs -------------------------------------------------------------
 
 def clean_search_results(spark: SparkSession, data_dir: str) -> DataFrame:

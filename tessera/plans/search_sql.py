@@ -355,3 +355,23 @@ sizes AS (SELECT full_name, count(*) AS hits FROM repo_hits GROUP BY full_name)
 SELECT q.full_name, s.hits, q.first_row_id,
        (row_number() OVER (ORDER BY s.hits DESC, q.first_row_id) - 1)::BIGINT AS position
 FROM q JOIN sizes s ON q.full_name = s.full_name"""
+
+# Distinct repositories by search term, and what became of them.
+TERM_YIELDS = f"""WITH hits AS (SELECT search_term_source, search_term, full_name, true AS now FROM repo_hits
+              UNION SELECT search_term_source, search_term, full_name, false FROM repo_hits_prior),
+refused AS (SELECT entity FROM {_NEWEST.format(kind='repo', stage='queue')} WHERE keep_answer = 'n'),
+facts AS (SELECT *, full_name IN (SELECT full_name FROM repo_hits_prior) AS known,
+                 full_name IN (SELECT full_name FROM repo_hits) AS current,
+                 full_name IN (SELECT entity FROM refused) AS dropped,
+                 count(*) FILTER (now) OVER (PARTITION BY full_name) AS finders FROM hits)
+SELECT search_term_source, search_term, count(*) FILTER (now) AS found, count(*) FILTER (now AND NOT known) AS fresh,
+       count(*) FILTER (now AND finders = 1) AS only_here, count(*) FILTER (now AND dropped) AS dropped,
+       count(*) FILTER (NOT now AND NOT current) AS gone
+FROM facts GROUP BY ALL"""
+
+# Suggested languages beside the reviewers' newest answers.
+OUTCOMES = " UNION ALL ".join(f"""SELECT *, entities / sum(entities) OVER (PARTITION BY suggestion) AS share FROM (
+  SELECT '{kind}' AS entity_kind, suggestion,
+         nullif(CASE WHEN accept_answer = 'n' THEN typed_language ELSE suggestion END, 'None') AS answer, count(*) AS entities
+  FROM {_suggestions(table).replace('full_name', key)} s JOIN {_NEWEST.format(kind=kind, stage='queue')} d ON d.entity = s.{key}
+  GROUP BY ALL)""" for kind, key, table in (("repo", "full_name", "repo_hits"), ("user", "login", "user_hits")))

@@ -8,12 +8,15 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions.fuzzy import normalise_tokens, token_set_score
 from tessera.functions.language import with_detected_language
 from tessera.operators.graph import projection_centrality
 from tessera.plans import directory, features, search
 from tessera.sources import gexf
 from tessera.sources.snapshots import publish, published, record_once
+from tessera.tables import STAFF_DIRECTORY_COLUMNS
 
 
 def solved_centrality(links, damping=0.85):
@@ -212,3 +215,23 @@ def test_only_missing_languages_are_detected(spark, small_dir):
         if known:
             before = hit.detected_language
             assert r["detected_language"] == (None if before == "None" else before)
+
+
+def test_committee_members_lead_to_one_profile(spark, tmp_path):
+    """The best profile is found as by scoring every name; ties, strangers and blank names lead nowhere."""
+    names = [("Ann Oak", "u1"), ("Oak, Ann", "u1"), ("Bo Elm-Ash", "u2"), ("Bo Elm Ash", "u3"), ("Christopher Maple", "u4"),
+             ("Christophe Maple", "u5"), ("Dee Fir", None), ("--", "u6"), ("Ann Oak", "u1")]
+    members = ["ann oak ", "Bo Elm Ash", "Christopher Mapl", "Dee Fir", "--", "Nobody Here", None, "Ann Oak", "Ann Oak"]
+    rows = [(k, n, u, m) for k, ((n, u), m) in enumerate(zip(names, members))]
+    table = spark.createDataFrame(rows, "row_id long, name string, url string, committee_member string")
+    table.withColumns({c: F.lit(None).cast("string") for c in STAFF_DIRECTORY_COLUMNS if c not in table.columns}).write.parquet(
+        str(tmp_path / "staff_directory.parquet"))
+
+    def best(member):
+        scores = {(token_set_score(n, member) if normalise_tokens(member) else 0, u) for n, u in names if u}
+        top = max(score for score, _ in scores)
+        urls = [u for score, u in scores if score == top]
+        return (None, None, 0) if top <= 90 else (urls[0] if len(urls) == 1 else None, top, len(urls))
+    got = {r.committee_member: (r.url, r.score, r.candidates) for r in directory.committee_profiles(spark, str(tmp_path)).collect()}
+    assert got == {m: best(m) for m in members if m is not None}
+    assert got["Bo Elm Ash"] == (None, 100, 2) and got["ann oak "][0] == "u1"

@@ -6,8 +6,8 @@ uniformity, runs above and below the middle, and lag-1 serial correlation.  A
 token's score is its smallest p-value: random keys score high, writing low.
 
 Short tokens give the tests little power, so the bar depends on the length.
-Every token brings a decoy, the same number of letters from the writing before
-it.  In each class of alphabet and length the lowest score is taken at which
+Every token brings a decoy, the same number of letters from the ordinary words
+around it, so that lists of keys do not serve as each other's decoys.  In each class of alphabet and length the lowest score is taken at which
 passing decoys are at most ``false_share`` of the passing tokens.
 """
 
@@ -97,18 +97,32 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _decoys(text: str, known: list[tuple[int, int, int]], tokens: list[re.Match]) -> list[str]:
+    """For each token as many letters of the text's ordinary words, each from another place; '' if there are too few."""
+    pieces, at = [], 0
+    for start, end in sorted([(s, e) for s, _, e in known] + [m.span() for m in tokens]):
+        pieces.append(text[at:max(start, at)])
+        at = max(at, end)
+    writing, at, found = NOT_TOKEN.sub("", " ".join([*pieces, text[at:]])), 0, []
+    for m in tokens:
+        size = len(m[0])
+        at = at if at + size <= len(writing) else 0
+        found.append(writing[at:at + size] if size <= len(writing) else "")
+        at += size
+    return found
+
+
 def _scan(text: str | None) -> tuple[list, list]:
     text = text or ""
-    known, tokens = known_spans(text), []
-    for m in TOKEN.finditer(text):
+    known, scored = known_spans(text), []
+    tokens = [*TOKEN.finditer(text)]
+    for m, writing in zip(tokens, _decoys(text, known, tokens) if tokens else []):
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
         alphabet = alphabet_of(m[0])
         group = alphabet * (len(LENGTHS) + 1) + sum(len(m[0]) > most for most in LENGTHS)
-        writing = NOT_TOKEN.sub("", text[max(0, m.start() - 2 * len(m[0])):m.start()])[-len(m[0]):]
-        decoy = randomness(writing, alphabet) if len(writing) == len(m[0]) else 0
-        tokens.append((m.start(), m.end(), group, randomness(m[0], alphabet), decoy))
-    return known, tokens
+        scored.append((m.start(), m.end(), group, randomness(m[0], alphabet), randomness(writing, alphabet) if writing else 0))
+    return known, scored
 
 
 def _fields(*names: str) -> T.ArrayType:

@@ -14,6 +14,7 @@ pages costs one small row per task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from html import unescape
 
 import numpy as np
 import pandas as pd
@@ -87,7 +88,7 @@ def page_evidence(pages: DataFrame, languages: list[str], model: np.ndarray, *ke
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def text_logs(texts: pd.Series) -> pd.Series:
-        return pd.Series([(TEXT_TRUST * sent.value[:, trigram_slots(t)].sum(1)).tolist() for t in texts])
+        return pd.Series([(TEXT_TRUST * sent.value[:, trigram_slots(unescape(t or ""))].sum(1)).tolist() for t in texts])
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
     return pages.select(*keep, F.coalesce(host, F.lit("")).alias("host"), F.coalesce(declared, F.lit("")).alias("declared"),
@@ -123,7 +124,9 @@ def identify(pages: DataFrame, training: DataFrame, *keep: str) -> DataFrame:
                         F.zip_with("counts", base, lambda c, p: (c + 0.01) / p)).alias("agreement")))
     joined = seen.join(hosts, "host").join(declarations, "declared")
     others = F.zip_with("host_counts", "belief", lambda c, own: c - own)
-    logs = _times_log(_times_log(F.col("text_logs"), _smoothed(others, F.col("suffix_prior"))), F.col("agreement"))
+    # Pages without a host have nothing in common.
+    prior = F.when(F.col("host") == "", base).otherwise(_smoothed(others, F.col("suffix_prior")))
+    logs = _times_log(_times_log(F.col("text_logs"), prior), F.col("agreement"))
     chances = joined.withColumn("chances", _normal(logs)).withColumn("probability", F.array_max("chances"))
     names = F.array(*map(F.lit, languages))
     return chances.select(*keep, F.element_at(names, F.array_position("chances", F.col("probability")).cast("int")).alias("language"),

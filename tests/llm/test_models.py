@@ -162,6 +162,16 @@ def test_page_language_uses_every_kind_of_evidence(spark):
     assert page_language.identify(frame, training.limit(0), "page_id").where("language is null").count() == len(pages)
 
 
+def test_pages_written_with_entities(spark):
+    """Numeric entities stand for the same letters."""
+    russian, german = "дом и сад стоят у реки ", "das haus und der garten mit ihnen "
+    training = spark.createDataFrame([(russian * 9, "ru"), (german * 9, "de")], "text string, lang string")
+    coded = "".join(f"&#{ord(c)};" if c != " " else c for c in russian)
+    pages = spark.createDataFrame([(1, None, f"<p>{russian}</p>"), (2, None, f"<p>{coded}</p>"), (3, None, f"<p>{german}</p>")],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in page_language.identify(pages, training, "page_id").collect()} == {1: "ru", 2: "ru", 3: "de"}
+
+
 def test_every_labelled_language_is_learned(spark):
     """The languages are made up: each writes in two letters of its own."""
     letters = [chr(0x4E00 + k) for k in range(220)]

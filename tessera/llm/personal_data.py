@@ -30,13 +30,26 @@ IDENTIFIER_DIGITS = 6
 # A word with the signs that follow it; + stands alone, as phone numbers start with it.
 LETTER, SIGN = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}+\x20\x09-\x0D]"
 PIECE = rf"{LETTER}*+{SIGN}++|{LETTER}++|\+"
-# The piece before a match, of which the first character is there too.  Letters that run into the match are none.
-BEFORE = rf"(?s)({LETTER}*+{SIGN}+|{LETTER}++(?=[+\x20\x09-\x0D])|\+)[\x20\x09-\x0D]*+.$"
-BEFORE_CHARS = 60
+# The piece before a match, all read backwards from the first character of the match.  Letters that run into it are none.
+BEFORE = rf"(?s)^.[\x20\x09-\x0D]*+({SIGN}++{LETTER}*+|(?:(?<=[\x20\x09-\x0D])|(?<=^\+)){LETTER}++|\+)"
+BLOCK = 256              # matches of a text that are worked on together
 
 PATTERN_VALUES = 3       # different known identifiers that must follow a pattern
 PATTERN_SHARE = 0.5      # share of a pattern's occurrences that known identifiers follow
 WORD_SLOTS = 1 << 16
+SPANS = "array<struct<rank:int,start:bigint,end:bigint,value:string,before:string>>"
+
+
+def in_blocks(items: Column) -> Column:
+    """The items of an array that is not empty, in arrays of ``BLOCK``.
+
+    Building a result item by item copies it each time; in blocks, texts with
+    very many matches stay fast.
+    """
+    cut = F.transform(F.array(items), lambda whole: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int")),
+        lambda k: F.slice(whole, k * BLOCK + 1, F.lit(BLOCK))))
+    return F.element_at(cut, 1)
 
 
 def matches(text: Column, pattern: str, rank: int) -> Column:
@@ -46,20 +59,31 @@ def matches(text: Column, pattern: str, rank: int) -> Column:
     of the matches and of the pieces between them.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,value:string,before:string>>")
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last"), none.alias("spans"))
+    none = F.array().cast(SPANS)
+    pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("between"), found.alias("value"),
+                          F.concat(F.array(F.lit("")), F.slice(found, F.lit(1), F.size(found) - 1)).alias("last"))
 
     def add(so_far: Column, piece: Column) -> Column:
         start = so_far["at"] + F.char_length(piece["between"])
         end = start + F.char_length(piece["value"])
-        context = F.right(F.concat(so_far["last"], piece["between"]), F.lit(BEFORE_CHARS))
-        before = F.lower(F.regexp_extract(F.concat(context, F.left(piece["value"], F.lit(1))), BEFORE, 1))
+        context = F.reverse(F.concat(piece["last"], piece["between"], F.left(piece["value"], F.lit(1))))
+        before = F.lower(F.reverse(F.regexp_extract(context, BEFORE, 1)))
         span = F.struct(F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"),
                         piece["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), piece["value"].alias("last"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
-    pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                        lambda between, value: F.struct(between.alias("between"), value.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, first, add, lambda s: s["spans"])).otherwise(none)
+        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["rank"].alias("rank"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"),
+            s["value"].alias("value"), s["before"].alias("before")))
+    zero = F.lit(0).cast("long").alias("at")
+    blocks = F.transform(in_blocks(pieces), lambda block: F.aggregate(block, F.struct(zero, none.alias("spans")), add))
+    joined = F.aggregate(
+        blocks, F.struct(zero, F.array().cast(f"array<{SPANS}>").alias("blocks")),
+        lambda s, block: F.struct((s["at"] + block["at"]).alias("at"),
+                                  F.concat(s["blocks"], F.array(moved(block["spans"], s["at"]))).alias("blocks")),
+        lambda s: F.flatten(s["blocks"]))
+    return F.when(F.size(found) > 0, joined).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -72,7 +96,7 @@ def _n_digits(span: Column, least: int, most: int) -> Column:
 
 def known_formats(text: Column) -> Column:
     """Spans of the four known formats, by kind, then start."""
-    none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,value:string,before:string>>")
+    none = F.array().cast(SPANS)
 
     def holding(sign: str, spans: Column) -> Column:
         return F.when(F.contains(text, F.lit(sign)), spans).otherwise(none)
@@ -166,17 +190,30 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans merge."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def add(so_far: Column, s: Column) -> Column:
-        between = F.substr(text, (so_far["at"] + 1).cast("int"), (s["start"] - so_far["at"]).cast("int"))
-        step = F.struct(s["end"].alias("at"), F.concat(so_far["out"], between, F.lit("<"), s["kind"], F.lit(">")).alias("out"))
-        longer = F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), so_far["out"].alias("out"))
-        return F.when(s["start"] >= so_far["at"], step).otherwise(longer)
+    def state(at: Column, out: Column, *rest: Column) -> Column:
+        return F.struct(at.cast("long").alias("at"), out.alias("out"), *[r.alias("rest") for r in rest])
+
+    def cut(string: Column, start: Column, end: Column) -> Column:
+        return F.substr(string, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def replace(so_far: Column, block: Column) -> Column:
+        """Goes on from ``at``, where ``rest`` starts, to the end of the block's last span."""
+        base = so_far["at"]
+        end = F.greatest(base, block["last"])
+        here = F.substr(so_far["rest"], F.lit(1), (end - base).cast("int"))
+        # Bound to a name, so that the block's text is cut out once and not for every span.
+        done = F.element_at(F.transform(F.array(here), lambda part: F.aggregate(
+            block["spans"], state(base, F.lit("")), lambda inner, s: F.when(
+                s["start"] >= inner["at"],
+                state(s["end"], F.concat(inner["out"], cut(part, inner["at"] - base, s["start"] - base), F.lit("<"), s["kind"], F.lit(">"))))
+            .otherwise(state(F.greatest(inner["at"], s["end"]), inner["out"])))), 1)
+        return state(end, F.concat(so_far["out"], done["out"]), F.substr(so_far["rest"], (end - base + 1).cast("int")))
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(by_start, start, add, lambda s: F.concat(s["out"], F.substr(text, (s["at"] + 1).cast("int"))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    blocks = F.transform(in_blocks(by_start), lambda block: F.struct(
+        block.alias("spans"), F.array_max(F.transform(block, lambda s: s["end"])).alias("last")))
+    whole = F.aggregate(blocks, state(F.lit(0), F.lit(""), text), replace, lambda s: F.concat(s["out"], s["rest"]))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -120,3 +120,33 @@ def test_random_keys_of_every_alphabet_and_length_are_found(spark):
             for signs, length in (("", 40), ("", 300), ("+/", 600), ("-_", 600)) for k in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sum(len(r.spans) > 0 for r in secrets_scan.find_secrets(docs, "doc_id").collect()) >= 392
+
+
+def test_context_words_of_any_length(spark):
+    """The identifiers and the long word are made up."""
+    word = "x" * 200
+    found = found_after(spark, [*[f"{word} +1 (555) 555-01{k} now" for k in range(10, 16)], f"{word} X9876543 now"])
+    assert found[6] == ["found"]
+
+
+def test_texts_with_very_many_matches(spark):
+    """Addresses are made up; some spans overlap or touch."""
+    text = "".join(f"é{k}@b.co, " for k in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, "1.2.3.4@b.co " * 700)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs, "doc_id").collect()}
+    assert [text[s.start:s.end] for s in spans[1]] == [f"{k}@b.co" for k in range(20_000)]
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert clean == {1: "é<email>, " * 20_000, 2: "<ip> " * 700}
+
+
+def test_lists_of_keys_do_not_hide_keys(spark):
+    """The keys are made up."""
+    rng = random.Random(6)
+    key = lambda: "".join(rng.choice(secrets_scan.ALPHABETS[6]) for _ in range(40))
+    plain = "the committee of neighbouring municipalities discussed transportation "
+    rows = [(k, plain * 3 + key() + " end") for k in range(60)]
+    rows += [(100 + k, plain + "\n".join(key() for _ in range(20))) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in secrets_scan.find_secrets(docs, "doc_id").collect()}
+    assert sum(found[k] for k in range(60)) >= 57
+    assert sum(found[100 + k] for k in range(50)) >= 950

@@ -22,8 +22,10 @@ from tessera.operators.frames import global_position
 
 LANES = 512
 STRIDE = 1 << 40
-# A phrase ends after punctuation or after a word of nine letters.
-PHRASE_END = r"[ \t]+(?<=[\p{L}]{9}[ \t]|\p{Punct}[ \t])"
+# A phrase ends after punctuation, after a word of nine letters or one that ends in g, x, y, é, й or я, and,
+# in scripts without blanks, after a few letters of the Thai and Japanese alphabets and every other 64 Chinese characters.
+UNSPACED = "\u0E01-\u0E07\u306E-\u3072\u30F3\u30FC" + "".join(f"{chr(k)}-{chr(k + 63)}" for k in range(0x4E00, 0x9F80, 128))
+PHRASE_END = rf"[ \t]+(?<=[\p{{L}}]{{9}}[ \t]|[\p{{Punct}}gxyéйя][ \t])|(?<=[{UNSPACED}])"
 EXACT = ("exact0", "exact1", "exact2", "exact3")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,25 @@ def test_edited_copies_follow_the_ring_of_ids(spark, tmp_path):
     assert by_id[-4].near_edited == by_id[None].near_edited == 1
     assert by_id[3].near_edited > 0.5 > by_id[3].near_next
     assert fingerprints.edited_documents(spark, str(tmp_path)).where(F.col("near_edited").between(0, 1)).count() == len(rows)
+
+
+def test_likeness_of_half_kept_texts(spark):
+    """Any writing has enough phrases to tell how much of it is kept; the texts are made up."""
+    rng = random.Random(8)
+    short = ["the", "cat", "sat", "on", "a", "mat", "by", "day", "and", "we", "go", "to", "see", "it", "run", "up", "hill",
+             "he", "her", "sea", "boat", "wind", "old", "long", "in", "no", "if", "then", "red", "blue", "tree", "fish", "bird", "song"]
+    writing = {"chinese": lambda: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(1000)),
+               "thai": lambda: "".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(1000)),
+               "short words": lambda: " ".join(rng.choice(short) for _ in range(600)),
+               "prose": lambda: " ".join("".join(rng.choices("adeiklnorstu", k=5)) + "," * (k % 8 == 7) for k in range(600))}
+    rows = []
+    for name, text in writing.items():
+        a, b = text(), text()
+        half = len(a) // 2
+        rows += [(name, 0, a), (name, 1, a[:len(a) - half] + b[:half]), (name, 2, text())]
+    marks = fingerprints.fingerprints(spark.createDataFrame(rows, "name string, side int, text string"), ["name", "side"], "text").cache()
+    sides = [marks.where(F.col("side") == k).select("name", F.struct("exact", "likeness").alias(f"s{k}")) for k in range(3)]
+    got = sides[0].join(sides[1], "name").join(sides[2], "name").select(
+        "name", fingerprints.likeness("s0", "s1").alias("half"), fingerprints.likeness("s0", "s2").alias("other")).collect()
+    assert len(got) == 4
+    assert all(0.35 < r.half < 0.75 and r.other < 0.35 for r in got), got

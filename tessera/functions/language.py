@@ -62,7 +62,7 @@ def with_detected_language(df: DataFrame, text_col: str, language_col: str = "de
     words = {code: FUNCTION_WORDS.get(code, []) + MORE_FUNCTION_WORDS.get(code, [])
              for code in FUNCTION_WORDS | MORE_FUNCTION_WORDS}
     listed = [w for table in words.values() for w in table]
-    text = F.col("__text")
+    text = F.col("__lowered")
     scores = []
     for code, table in words.items():
         own = [w for w in table if listed.count(w) == 1]
@@ -70,12 +70,12 @@ def with_detected_language(df: DataFrame, text_col: str, language_col: str = "de
         if code in TELLING_PATTERNS:
             score = score + F.least(F.regexp_count(text, F.lit(TELLING_PATTERNS[code])), F.lit(5)) * 2
         scores.append(score)
-    out = df.withColumn("__text", F.lower(F.coalesce(F.col(text_col), F.lit(""))))
-    out = out.withColumn("__tokens", F.split("__text", r"[^\p{L}]+")).withColumn("__scores", F.array(*scores))
+    out = df.withColumn("__lowered", F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+    out = out.withColumn("__tokens", F.split("__lowered", r"[^\p{L}]+")).withColumn("__scores", F.array(*scores))
     best = F.array_max("__scores")
     code = F.element_at(F.array(*map(F.lit, words)), F.array_position(F.col("__scores"), best).cast("int"))
     chinese = F.regexp_count(text, F.lit(r"\p{IsHan}")) > F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsHan}]]+"))
     total = sum(F.col("__scores")[k] for k in range(len(words)))
     return out.withColumns({language_col: F.when(chinese, "zh").when(best > 0, code),
                             confidence_col: F.when(chinese, 1.0).when(best > 0, best / total)}).drop(
-        "__text", "__tokens", "__scores")
+        "__lowered", "__tokens", "__scores")

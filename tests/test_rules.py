@@ -144,3 +144,10 @@ def test_consolidation_keeps_a_real_language_behind_the_text_none(spark):
             for k, language in enumerate(["None", "de", None])]
     got = L.consolidate_search_results(spark.createDataFrame(rows, schema), "full_name", "description").collect()
     assert [r.finalized_language for r in got] == ["de"] * 3
+
+
+def test_detection_leaves_other_columns_alone(spark):
+    rows = spark.createDataFrame([("the house is on the hill", "kept", "kept too")],
+                                 "description string, __text string, note string")
+    got = L.detect_languages(rows, "description").first()
+    assert (got["detected_language"], got["__text"], got["note"]) == ("en", "kept", "kept too")

@@ -122,3 +122,18 @@ def test_two_colouring_of_a_long_path(spark):
     got = {r.id: (r.component, r.side, r.is_bipartite)
            for r in two_colouring(spark.createDataFrame(path, "s string, t string"), "s", "t").collect()}
     assert got == {f"n{k:05}": ("n00000", k % 2, True) for k in range(1501)}
+
+
+def test_pairs_of_members_with_few_groups_are_not_shuffled(spark):
+    links = spark.createDataFrame([(g, m) for m in range(60) for g in {m % 3, m % 4, 9}], "g long, m long")
+    got = weighted_projection(links, "g", "m")
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    groups = [{m % 3, m % 4, 9} for m in range(60)]
+    assert sorted(map(tuple, got.collect())) == [(a, b, len(groups[a] & groups[b])) for a in range(60) for b in range(a + 1, 60)]
+
+
+def test_members_with_few_and_with_many_groups_are_paired(spark):
+    groups = [set(range(m % 5, 40 if m % 7 == 0 else m % 5 + 3)) for m in range(40)]
+    links = spark.createDataFrame([(g, m) for m, own in enumerate(groups) for g in own], "g long, m long")
+    expected = [(a, b, len(groups[a] & groups[b])) for a in range(40) for b in range(a + 1, 40) if groups[a] & groups[b]]
+    assert sorted(map(tuple, weighted_projection(links, "g", "m", chunk=5).collect())) == expected

@@ -115,6 +115,21 @@ def weighted_projection(links: DataFrame, group: str, member: str, *,
     return counted.unionByName(_pairs_by_common_groups(few, chunk)) if few.limit(1).count() else counted
 
 
+def representatives(links: DataFrame, group: str, member: str) -> DataFrame:
+    """``member`` and ``representative``: the smallest member with exactly the same groups.
+
+    Members of more than ``FEW_GROUPS`` groups stand for themselves.
+    """
+    distinct = cut_lineage(links.select(F.col(group).alias("g"), F.col(member).alias("m")).where(
+        F.col(group).isNotNull() & F.col(member).isNotNull()).distinct())
+    counted = distinct.groupBy("m").agg(F.count(F.lit(1)).alias("n"))
+    sets = cut_lineage(distinct.join(counted.where(F.col("n") <= FEW_GROUPS), "m")
+                       .groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("groups")))
+    alike = sets.join(sets.groupBy("groups").agg(F.min("m").alias("representative")), "groups").select("m", "representative")
+    alone = counted.where(F.col("n") > FEW_GROUPS).select("m", F.col("m").alias("representative"))
+    return alike.unionByName(alone).withColumnRenamed("m", member)
+
+
 def projection_centrality(links: DataFrame, group: str, member: str, *, damping: float = 0.85,
                           tolerance: float = 1e-7) -> DataFrame:
     """Centrality of every member in the weighted projection, without building the projection.

@@ -13,6 +13,8 @@ with partial aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ from tessera.session import cut_lineage
 DEFAULT_CHUNK = 256
 # Groups of a member up to which its pairs are written out without counting them group by group.
 FEW_GROUPS = 16
+# Pairs that a task makes, on average, before more tasks share the work.
+TASK_PAIRS = 2_000_000
+
+
+def pair_tasks(links: DataFrame, group: str) -> int:
+    """Number of tasks for the pairs within groups: the session's shuffle partitions, more if each made many pairs."""
+    sizes = links.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("d"))
+    pairs = sizes.agg(F.sum(F.col("d") * F.col("d") / 2)).first()[0] or 0
+    return max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / TASK_PAIRS))
 
 
 def _salted_sides(links: DataFrame, group: str, member: str, chunk: int):
@@ -44,12 +55,11 @@ def pairs_within_groups(links: DataFrame, group: str, member: str, *,
     Returns ``group``, ``a_<col>`` and ``b_<col>`` for ``member`` and each
     ``extra`` column.  ``condition(a, b)`` filters the pairs (by default
     ``a.member < b.member``, i.e. each unordered pair of distinct members once).
-    The pairs are produced in ``partitions`` tasks (by default the session's
-    ``spark.sql.shuffle.partitions``).
+    The pairs are produced in ``partitions`` tasks (by default ``pair_tasks``).
     """
     extra = extra or []
     cols = [member, *extra]
-    n = partitions or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or pair_tasks(links, group)
     left, right = _salted_sides(links.select(group, *cols), group, member, chunk)
     a = (left.select(group, "__salt", *[F.col(c).alias(f"a_{c}") for c in cols])
          .repartition(n, group, "__salt"))
@@ -197,8 +207,9 @@ def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str,
     """
     folded = cut_lineage(events.groupBy(group, order, member)
                          .agg(F.count(F.lit(1)).alias("mult")))
+    tasks = pair_tasks(folded, group)
     pairs = pairs_within_groups(
-        folded, group, order, chunk=chunk, extra=[member, "mult"],
+        folded, group, order, chunk=chunk, extra=[member, "mult"], partitions=tasks,
         condition=lambda a, b: a[f"a_{order}"] < b[f"b_{order}"])
     cross = pairs.select(
         F.col(f"a_{member}").alias("source"), F.col(f"b_{member}").alias("target"),
@@ -206,7 +217,8 @@ def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str,
     self_pairs = folded.where(F.col("mult") > 1).select(
         F.col(member).alias("source"), F.col(member).alias("target"), F.col(group),
         (F.col("mult") * (F.col("mult") - 1) / 2).cast("long").alias("n"))
-    return (cross.unionByName(self_pairs)
+    # Few pairs repeat, so they are dealt to as many tasks as made them and counted there.
+    return (cross.unionByName(self_pairs).repartition(tasks, "source", "target")
             .groupBy("source", "target", group)
             .agg(F.sum("n").cast("long").alias("counts")))
 

@@ -137,3 +137,11 @@ def test_members_with_few_and_with_many_groups_are_paired(spark):
     links = spark.createDataFrame([(g, m) for m, own in enumerate(groups) for g in own], "g long, m long")
     expected = [(a, b, len(groups[a] & groups[b])) for a in range(40) for b in range(a + 1, 40) if groups[a] & groups[b]]
     assert sorted(map(tuple, weighted_projection(links, "g", "m", chunk=5).collect())) == expected
+
+
+def test_more_pairs_are_made_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tessera.operators.graph.TASK_PAIRS", 100)
+    events = spark.createDataFrame([("item", f"m{k % 5}", k) for k in range(100)], "g string, m string, k long")
+    got = ordered_cooccurrence(events, "g", "m", "k")
+    assert got.rdd.getNumPartitions() == 50
+    assert sum(r["counts"] for r in got.collect()) == 100 * 99 // 2

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.frames import pick_row
-from tessera.operators.graph import ordered_cooccurrence, projection_centrality, weighted_projection
+from tessera.operators.graph import ordered_cooccurrence, pair_tasks, projection_centrality, weighted_projection
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -95,20 +95,20 @@ def cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cooccurrence(_events(spark, data_dir)).select("source", "target", "item_uri", "counts")
 
 
-def member_edges(cooc: DataFrame) -> DataFrame:
+def member_edges(cooc: DataFrame, tasks: int) -> DataFrame:
     """One undirected edge per member pair; the record with the largest
-    (source, target, item) supplies the edge's item and count."""
+    (source, target, item) supplies the edge's item and count.  ``tasks`` share the pairs."""
     lo, hi = F.least("source", "target"), F.greatest("source", "target")
-    return (cooc.groupBy(lo.alias("source"), hi.alias("target"))
+    return (cooc.withColumns({"lo": lo, "hi": hi}).repartition(tasks, "lo", "hi").groupBy("lo", "hi")
             .agg(F.max_by(F.struct("item_uri", "counts"),
                           F.struct("source", "target", "item_uri")).alias("e"))
-            .select("source", "target", "e.item_uri", "e.counts"))
+            .select(F.col("lo").alias("source"), F.col("hi").alias("target"), "e.item_uri", "e.counts"))
 
 
 def unipartite_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member network; node and edge tables are written as well."""
     events = _events(spark, data_dir)
-    edges = member_edges(_cooccurrence(events))
+    edges = member_edges(_cooccurrence(events), pair_tasks(events, "item_uri"))
     path = run_dir(spark, "unipartite_network")
     events.select(F.col("member_id").alias("id")).distinct().write.mode("overwrite").parquet(
         f"{path}/nodes")

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import language_model, page_language, quality_model
@@ -180,3 +181,16 @@ def test_every_labelled_language_is_learned(spark):
     learned, model = page_language.trigram_model(training)
     assert learned == [f"l{k:03}" for k in text]
     assert [int(model[:, page_language.trigram_slots(t)].sum(1).argmax()) for t in text.values()] == list(text)
+
+
+def test_cells_that_are_not_in_memory_are_passed_on_in_blocks(monkeypatch):
+    """Made-up texts: the same rows in the same order, but never more than about a block of cells at a time."""
+    from types import SimpleNamespace
+    held = np.full(1 << language_model.SLOTS_BITS, -1), np.zeros(1 << language_model.SLOTS_BITS, np.float32)
+    scorer = language_model._scorer(SimpleNamespace(value=held), SimpleNamespace(value={}), ["doc_id"])
+    batch = pd.DataFrame({"doc_id": range(60), "text": [None, *(f"text {i} " * (i % 7) for i in range(59))]})
+    whole = pd.concat(scorer(iter([batch])), ignore_index=True)
+    monkeypatch.setattr(language_model, "HELD_CELLS", 100)
+    blocks = list(scorer(iter([batch])))
+    assert len(blocks) > 5 and max(b["cells"].map(len).sum() for b in blocks) < 200
+    pd.testing.assert_frame_equal(pd.concat(blocks, ignore_index=True), whole)

@@ -25,10 +25,17 @@ STRIDE = 1 << 40
 # A phrase ends after punctuation, after a word of nine letters or one that ends in g, x, y, é, й or я, and,
 # in scripts without blanks, after a few letters of the Thai and Japanese alphabets and every other 64 Chinese characters.
 UNSPACED = "\u0E01-\u0E07\u306E-\u3072\u30F3\u30FC" + "".join(f"{chr(k)}-{chr(k + 63)}" for k in range(0x4E00, 0x9F80, 128))
-PHRASE_END = rf"[ \t]+(?<=[\p{{L}}]{{9}}[ \t]|[\p{{Punct}}gxyéйя][ \t])|(?<=[{UNSPACED}])"
+PHRASE_END = r"[ \t]+(?<=[\p{L}]{9}[ \t]|[\p{Punct}gxyéйя][ \t])"
+UNSPACED_END = rf"(?<=[{UNSPACED}])"
 EXACT = ("exact0", "exact1", "exact2", "exact3")
 
 
+def phrases(paragraph: Column) -> Column:
+    """The phrases of a paragraph.  Only one with letters from Thai to Chinese is searched for ends without blanks."""
+    return (F.when(paragraph.rlike("[\u0E01-\u9FFF]"), F.split(paragraph, f"{PHRASE_END}|{UNSPACED_END}", -1))
+            .otherwise(F.split(paragraph, PHRASE_END, -1)))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """``keys``, ``exact`` and ``likeness`` of each text; keys are unique, texts not null.
 
@@ -37,7 +44,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """
     paragraphs = texts.select(*keys, F.explode(F.split(text_col, "\n", -1)).alias("paragraph"))
     hashed = paragraphs.select(*keys, F.xxhash64(F.lit(0), "paragraph").alias("h0"), F.xxhash64(F.lit(1), "paragraph").alias("h1"),
-                               F.posexplode(F.split("paragraph", PHRASE_END, -1)).alias("at", "phrase"))
+                               F.posexplode(phrases(F.col("paragraph"))).alias("at", "phrase"))
     picked = hashed.withColumn("p", F.xxhash64(F.lit(2), "phrase"))
     # A paragraph's own hashes count once, with its first phrase.
     halves = [half for h in ("h0", "h1") for half in (F.shiftrightunsigned(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]

@@ -28,6 +28,16 @@ def test_paragraphs_add_up_in_any_order(spark):
     assert got[4][0] != got[2][0]
 
 
+def test_phrases_end_alike_wherever_they_are_searched(spark):
+    """Made-up lines: leaving out the ends without blanks where no such letters are changes nothing."""
+    lines = ["", " ", "a considerable  amount, of text\tby élé day", "тут моя речь", "กขคงจ ฉช a big dog", "天地玄黄，宇宙 洪荒 big dog", "のん big、 dog", "😀 big 😀 dog"]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    whole = F.split("line", f"{fingerprints.PHRASE_END}|{fingerprints.UNSPACED_END}", -1)
+    got = frame.select(fingerprints.phrases(F.col("line")).alias("phrases"), whole.alias("whole")).collect()
+    assert all(r.phrases == r.whole for r in got), got
+    assert len(got[4].phrases) > 3 and len(got[5].phrases) > 3
+
+
 def test_edited_copies_follow_the_ring_of_ids(spark, tmp_path):
     long = {k: "\n".join(f"paragraph {k} number {n} speaks about something_{k * n % 97}." for n in range(60)) for k in (3, 9)}
     rows = [(9, long[9]), (3, long[3]), (5, "éa"), (5, "éa"), (None, None), (5, "zz"), (-4, "x")]

@@ -157,12 +157,19 @@ def projection_centrality(links: DataFrame, group: str, member: str, *, damping:
     """
     distinct = cut_lineage(links.select(F.col(group).alias("g"), F.col(member).alias("m"))
                            .where(F.col(member).isNotNull()).distinct())
-    sizes = distinct.where("g is not null").groupBy("g").agg((F.count(F.lit(1)) - 1).alias("others"))
-    members = cut_lineage(distinct.join(sizes, "g", "left").groupBy("m").agg(
-        F.count("g").alias("groups"), F.coalesce(F.sum("others"), F.lit(0)).alias("s")))
+    # The rounds move numbers instead of texts; a group of one member links nobody.
+    names = cut_lineage(distinct.select(F.col("m").alias("name")).distinct().withColumn("m", F.monotonically_increasing_id()))
+    sizes = cut_lineage(distinct.where("g is not null").groupBy("g").agg((F.count(F.lit(1)) - 1).alias("others"))
+                        .where("others > 0").withColumn("number", F.monotonically_increasing_id()))
+    pairs = cut_lineage(distinct.withColumnRenamed("m", "name").join(sizes, "g").join(names, "name")
+                        .select(F.col("number").alias("g"), "m", "others"))
+    members = cut_lineage(names.select("m").join(
+        pairs.groupBy("m").agg(F.count("g").alias("groups"), F.sum("others").alias("s")), "m", "left")
+        .select("m", F.coalesce("groups", F.lit(0)).alias("groups"), F.coalesce("s", F.lit(0)).alias("s")))
+    pairs = pairs.drop("others")
     n, alone = members.agg(F.count(F.lit(1)), F.count_if(F.col("s") == 0)).first()
     if not n:
-        return members.select(F.col("m").alias(member), F.col("s").alias("strength"), F.lit(0.0).alias("centrality"))
+        return names.select(F.col("name").alias(member), F.lit(0).cast("long").alias("strength"), F.lit(0.0).alias("centrality"))
     jump = (1 - damping) / n / (1 - damping * alone / n)
     linked = members.where("s > 0")
     # The unknown is centrality divided by strength, which is nearly even from the start.
@@ -171,7 +178,6 @@ def projection_centrality(links: DataFrame, group: str, member: str, *, damping:
 
     def applied(state: DataFrame, column: str) -> DataFrame:
         """Adds q, what the members' equations make of ``column``."""
-        pairs = distinct.where("g is not null")
         sums = pairs.join(state.select("m", column), "m").groupBy("g").agg(F.sum(column).alias("t"))
         back = pairs.join(sums, "g").groupBy("m").agg(F.sum("t").alias("t"))
         q = F.col("s") * F.col(column) - damping * (F.col("t") - F.col("groups") * F.col(column))
@@ -190,8 +196,8 @@ def projection_centrality(links: DataFrame, group: str, member: str, *, damping:
         before, (now, error, least) = now, state.agg(size, off, F.min("x")).first()
         state = state.withColumn("p", F.col("r") / F.col("s") + now / before * F.col("p"))
     found = state.select("m", (F.col("x") * F.col("s")).alias("c"))
-    return members.join(found, "m", "left").select(
-        F.col("m").alias(member), F.col("s").alias("strength"), F.coalesce("c", F.lit(jump)).alias("centrality"))
+    return names.join(members, "m").join(found, "m", "left").select(
+        F.col("name").alias(member), F.col("s").alias("strength"), F.coalesce("c", F.lit(jump)).alias("centrality"))
 
 
 def ordered_cooccurrence(events: DataFrame, group: str, member: str, order: str, *,

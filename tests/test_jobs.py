@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.fuzzy import normalise_tokens, token_set_score
 from tessera.functions.language import with_detected_language
+from tessera.operators import graph
 from tessera.operators.graph import projection_centrality
 from tessera.plans import directory, features, search
 from tessera.sources import gexf
@@ -50,6 +51,15 @@ def test_centrality_equals_direct_solution(spark, name):
     assert all(abs(r["centrality"] / want[r["m"]][1] - 1) < 1e-6 for r in rows)
 
 
+def test_centrality_keeps_texts_out_of_its_rounds(spark, monkeypatch):
+    stored, keep = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(dict(df.dtypes)) or keep(df))
+    links = [("a", "x"), ("a", "y"), ("b", "y"), ("b", "z"), ("c", "z"), (None, "w")]
+    assert projection_centrality(spark.createDataFrame(links, "g string, m string"), "g", "m").count() == 4
+    rounds = [types for types in stored if "q" in types]
+    assert rounds and not any("string" in types.values() for types in rounds)
+
+
 def test_centrality_of_nothing(spark):
     assert projection_centrality(spark.createDataFrame([], "g string, m string"), "g", "m").count() == 0
 

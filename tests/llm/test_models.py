@@ -85,6 +85,18 @@ def test_cells_in_memory_and_joined_score_alike(spark, monkeypatch):
     assert scores() == pytest.approx(held, rel=1e-5)
 
 
+def test_joined_cells_do_not_multiply_with_the_parts(spark):
+    """Made-up texts: each cell asked for gives one row, into however many parts the model is cut."""
+    text = spark.createDataFrame([("the cats and the dogs",)], "text string")
+    counts = language_model.learn(text).where("not word").select("key", "n")
+    short = spark.sparkContext.broadcast(language_model.short_contexts(counts, 1))
+    cell = np.unique(np.concatenate([*language_model.cells(b"the cat and a new dog")])).tolist()
+    asked = spark.createDataFrame([(row, key, 2) for row in (1, 2) for key in cell], "row long, key long, times long")
+    got = [language_model.rare_scores(counts, asked, short, parts).collect() for parts in (1, 7)]
+    assert [len(g) for g in got] == [2 * len(cell)] * 2
+    assert sorted(r.more_score for r in got[0]) == pytest.approx(sorted(r.more_score for r in got[1]))
+
+
 def test_base_score_and_odd_rows(spark):
     rows = [(1, "The cat\nthe dog"), (2, None), (3, "the the CAT"), (None, ""), (3, "the the CAT")]
     training = spark.createDataFrame(rows, "doc_id long, text string")

@@ -15,11 +15,11 @@ its size; all other meetings are compared after that, and no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents, stored
@@ -179,6 +179,21 @@ def _similar(shingle_words: int, percent: int):
     return run
 
 
+def pairs_that_meet(rows: DataFrame, extra: list[str], may_link: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
+    """Pairs of nodes with a common signature that ``may_link`` allows, as ``a_node`` and ``b_node``.
+
+    Similar sets share most of their signatures.  Where both have the same one
+    before, in ascending order, they have met there, so the pair is left out.
+    It stays at the first signature that both have.
+    """
+    before = F.lag("signature").over(Window.partitionBy("node").orderBy("signature"))
+
+    def first(a: DataFrame, b: DataFrame) -> Column:
+        return may_link(a, b) & ~F.coalesce(a["a_before"] == b["b_before"], F.lit(False))
+    return pairs_within_groups(rows.withColumn("before", before), "signature", "node", chunk=1024,
+                               extra=["before", *extra], condition=first).select("a_node", "b_node")
+
+
 class ShingleJoin:
     """Distinct shingle sets of a table of documents and the links between them."""
 
@@ -260,8 +275,7 @@ class ShingleJoin:
             return ((a["a_node"] < b["b_node"]) & (a["a_component"] != b["b_component"])
                     & self._sized(a["a_n"], b["b_n"])
                     & (unlike * (100 + self.percent) <= (a["a_n"] + b["b_n"]) * (100 - self.percent)))
-        rest = (pairs_within_groups(open_rows, "signature", "node", chunk=1024, extra=["n", "component", *bits],
-                                    condition=may_link)
+        rest = (pairs_that_meet(open_rows, ["n", "component", *bits], may_link)
                 .select(F.col("a_node").alias("src"), F.col("b_node").alias("dst")).distinct())
         return connected_components(links.unionByName(self.links(rest)))
 

@@ -105,3 +105,10 @@ def test_nulls_repeats_extra_columns_and_empty_tables(spark):
     rows = sorted(map(tuple, shingle_join.similar_documents(df).collect()), key=str)
     assert rows == [(4, 48, 4), (4, 48, 4), (None, 0, None), (None, 48, 4)]
     assert shingle_join.similar_documents(df.limit(0)).count() == 0
+
+
+def test_sets_with_many_common_signatures_meet_once(spark):
+    signatures = {1: [10, 20, 30, 40], 2: [10, 20, 30, 40], 3: [5, 20, 30], 4: [40]}
+    rows = spark.createDataFrame([(s, node) for node, own in signatures.items() for s in own], "signature long, node long")
+    met = shingle_join.pairs_that_meet(rows, [], lambda a, b: a["a_node"] < b["b_node"])
+    assert sorted(map(tuple, met.collect())) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
